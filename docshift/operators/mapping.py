@@ -129,6 +129,13 @@ def sorted_struct(c: Column, dtype: T.StructType) -> Column:
     return F.when(c.isNotNull(), F.struct(*fields))
 
 
+def sorted_type(dtype: T.StructType) -> T.StructType:
+    """The struct type ``sorted_struct`` produces."""
+    return T.StructType([T.StructField(f.name, sorted_type(f.dataType)
+                                       if isinstance(f.dataType, T.StructType) else f.dataType)
+                         for f in sorted(dtype.fields, key=lambda f: f.name)])
+
+
 def normalize_key(c: Column, dtype: T.DataType) -> Column:
     """Text form of a document key by its type.
 
@@ -143,7 +150,8 @@ def normalize_key(c: Column, dtype: T.DataType) -> Column:
             return F.lower(c.getField(names[0]))
         if names == ["$numberLong"]:
             return c.getField(names[0]).cast("string")
-        return F.to_json(load_form(sorted_struct(c, dtype), dtype), {"ignoreNullFields": "false"})
+        return F.to_json(load_form(sorted_struct(c, dtype), sorted_type(dtype)),
+                         {"ignoreNullFields": "false"})
     if is_nested(dtype):
         return F.to_json(c)
     return c.cast("string")
