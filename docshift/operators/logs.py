@@ -23,7 +23,8 @@ _FAILED = r"Error executing partition (\d+):"
 
 
 def distinct_lines(logs: DataFrame) -> DataFrame:
-    return logs.dropDuplicates(LOG_KEY)
+    """One row per (run, line_no); copies are whole-row equal, so a hash ``distinct`` does."""
+    return logs.distinct()
 
 
 def run_table_name(run: Column) -> Column:
