@@ -110,22 +110,28 @@ def migrate_transactions_jsonb(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_profiles_as_is(spark: SparkSession, folder: str) -> DataFrame:
     """As-is load of raw JSON-lines exports: (id, raw line), the latest export per key wins.
 
-    Rejected lines are quarantined with file, line number and reason; the load counts lines
-    read, written, rejected and superseded.
+    Lines are parsed once into a staged table partitioned by outcome; its rejected part is
+    the quarantine (file, line number, reason, line).  The load counts lines read, written,
+    rejected and superseded from the staged table and the load's observed totals.
     """
     run = new_run_folder(spark, "migrate_profiles_as_is")
-    export = _table(spark, folder, "profile_export")
-    accepted, rejected = profiles.split_rejects(export)
-    write_parquet(rejected.select("file", "line_no", "reason", "line"),
-                  os.path.join(run, "quarantine"))
+    staged = os.path.join(run, "staged")
+    parsed = profiles.parsed_lines(_table(spark, folder, "profile_export"))
+    write_parquet(parsed.select("file", "line_no", "line", "exported_at", "reason", "id",
+                                F.when(F.col("reason").isNull(), "accepted")
+                                .otherwise("rejected").alias("outcome")),
+                  staged, partition_by=["outcome"])
+    lines = spark.read.parquet(staged)
+    accepted = lines.filter(F.col("outcome") == "accepted")
     rows = profiles.latest_per_key(accepted, SOURCE_SYSTEM)
     target = os.path.join(run, "target")
     report = jobs.migrate_table(spark, rows, "id", target, _ledger(spark, run), "profiles_doc",
                                 _run_id())
-    lines = profiles.distinct_lines(export).count()
-    quarantined = spark.read.parquet(os.path.join(run, "quarantine")).count()
+    counts = {r.outcome: r["n"] for r in
+              lines.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    read, rejected = sum(counts.values()), counts.get("rejected", 0)
     summary = spark.createDataFrame(
-        [(lines, report.rows_written, quarantined, lines - quarantined - report.rows_written)],
+        [(read, report.rows_written, rejected, read - rejected - report.rows_written)],
         "lines_read long, written long, rejected long, superseded long")
     write_parquet(summary, os.path.join(run, "report"))
     return _read_back(spark, target, ["id", "doc", "source_system"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from docshift.functions.jsonkeys import parse_line
+from docshift.functions.jsonkeys import parse_lines
 from docshift.operators import logs as log_ops
 from docshift.operators.mapping import flat_map
 from docshift.spec import FlatSpec
@@ -63,9 +63,7 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
     streaming ``max`` per key whose changed winners are upserted into the target.
     """
     lines = _source(spark, landing, PROFILE_EXPORT_SCHEMA, files_per_trigger)
-    p = parse_line(F.col("line"))
-    parsed = lines.select("file", "line_no", "line", "exported_at", p.reason.alias("reason"),
-                          p.id.alias("id"))
+    parsed = parse_lines(lines).select("file", "line_no", "line", "exported_at", "reason", "id")
     quarantine = (parsed.filter(F.col("reason").isNotNull())
                   .select("file", "line_no", "reason", "line")
                   .writeStream.format("parquet").outputMode("append")
