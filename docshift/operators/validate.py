@@ -104,23 +104,37 @@ def validation_summary(source: DataFrame, target: DataFrame, key: str,
                       .alias("data_match"))
 
 
-def smallest_md5_keys(keys: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` distinct keys with the smallest lower-case md5 hex of their text, ties by key.
-
-    A global top-n: each task keeps its own n smallest before one final merge of at most
-    n rows per task, so the cost is a scan, not a sort of all keys.
+def smallest_md5_keys(sides: list[DataFrame], key: str, n: int) -> DataFrame:
+    """The ``n`` distinct keys with the smallest lower-case md5 hex of their text, ties by key,
+    over the keys of all ``sides``.
+
+    No side is shuffled whole.  Each side first gives its ``n`` smallest rows by (md5, key)
+    (a per-task top-n merged into one, at most ``n`` rows per task); the n-th smallest
+    distinct key among those candidates is an upper bound for the answer, because the
+    candidates are keys of the sides.  A second scan keeps only keys up to that bound, which
+    is about ``n`` keys, and takes the exact ``n`` smallest of them.
     """
-    return (keys.select(col_of(key).alias(key)).distinct()
-            .withColumn("_h", F.md5(col_of(key).cast("string")))
-            .orderBy("_h", key).limit(n).select(key))
+    hashed = [df.select(col_of(key).cast("string").alias(key)).filter(col_of(key).isNotNull())
+              .withColumn("_h", F.md5(col_of(key))) for df in sides]
+    candidates = None
+    for h in hashed:
+        top = h.orderBy("_h", key).limit(n)
+        candidates = top if candidates is None else candidates.unionByName(top)
+    found = candidates.distinct().orderBy("_h", key).limit(n).collect()  # at most n rows
+    union = hashed[0]
+    for h in hashed[1:]:
+        union = union.unionByName(h)
+    if len(found) == n:
+        bound_h, bound_k = found[-1]["_h"], found[-1][key]
+        union = union.filter((F.col("_h") < bound_h)
+                             | ((F.col("_h") == bound_h) & (col_of(key) <= bound_k)))
+    return union.distinct().orderBy("_h", key).limit(n).select(key)
 
 
 def sampled_row_diff(source: DataFrame, target: DataFrame, key: str, compare: list[str],
                      sample_size: int = 1000) -> DataFrame:
     """Diff only a deterministic sample of keys drawn from both sides."""
-    candidates = source.select(col_of(key).alias(key)).unionByName(
-        target.select(col_of(key).alias(key)))
-    sample = F.broadcast(smallest_md5_keys(candidates, key, sample_size))  # at most sample_size rows
+    sample = F.broadcast(smallest_md5_keys([source, target], key, sample_size))  # <= sample_size rows
     s = source.join(sample, on=key, how="left_semi")
     t = target.join(sample, on=key, how="left_semi")
     return row_diff(s, t, key, compare).select(key, "kind")
