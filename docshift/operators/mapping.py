@@ -196,3 +196,37 @@ def flat_with_remainder(df: DataFrame, spec: FlatSpec, doc_col: str = "doc") ->
     mapped = df.select(*[col_of(s).alias(t) for s, t in spec.renames.items()],
                        document_column(df, rest).alias(doc_col))
     return cast_columns(mapped, spec.casts)
+
+
+def cast_losses(df: DataFrame, casts: dict[str, str]) -> DataFrame:
+    """Per cast column: rows, non-null source values, values the cast turns into NULL, share.
+
+    A malformed value becomes NULL and its row still loads, so this report shows what a cast
+    map would silently lose before the load runs.  One pass: every column's counts are
+    aggregated together and then unpivoted to one row per column.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    present = [(name, t) for name, t in casts.items() if name in types]
+    if not present:
+        schema = ("column string, source_type string, target_type string, rows long, "
+                  "non_null long, lost long, lost_share double")
+        return df.sparkSession.createDataFrame([], schema)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, (name, t) in enumerate(present):
+        src = col_of(name)
+        aggs.append(F.count_if(src.isNotNull()).alias(f"n{i}"))
+        aggs.append(F.count_if(src.isNotNull() & cast_expr(src, types[name], t).isNull())
+                    .alias(f"l{i}"))
+    totals = df.agg(*aggs)
+    parts = [F.struct(F.lit(name).alias("column"),
+                      F.lit(types[name].simpleString()).alias("source_type"),
+                      F.lit(t.strip().lower()).alias("target_type"),
+                      F.col(f"n{i}").alias("non_null"), F.col(f"l{i}").alias("lost"))
+             for i, (name, t) in enumerate(present)]
+    exploded = totals.select("rows", F.explode(F.array(*parts)).alias("c"))
+    return exploded.select(
+        F.col("c.column").alias("column"), F.col("c.source_type").alias("source_type"),
+        F.col("c.target_type").alias("target_type"), F.col("rows").cast("long").alias("rows"),
+        F.col("c.non_null").cast("long").alias("non_null"), F.col("c.lost").cast("long").alias("lost"),
+        F.when(F.col("c.non_null") > 0, F.col("c.lost") / F.col("c.non_null"))
+        .otherwise(F.lit(0.0)).alias("lost_share"))

@@ -335,6 +335,12 @@ def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cast.select("id", "order_total", "created_at", "customer_id", "note")
 
 
+def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the flat cast map would turn into NULL, per column, before loading."""
+    renamed = mapping.flat_rename(_docs(spark, folder), TRANSACTIONS_RENAMES)
+    return mapping.cast_losses(renamed, CAST_MAP)
+
+
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     docs = _docs(spark, folder).select("_id")
     return mapping.constant_columns(docs, CONSTANTS, utc_now())

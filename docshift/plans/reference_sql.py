@@ -235,6 +235,27 @@ REFERENCE_SQL: dict[str, str] = {
                     THEN TRY_CAST(trim(note, E' \\t\\n\\r\\f\\x0B') AS INTEGER) END AS note
         FROM txn_docs""",
 
+    "cast_loss_report": """
+        WITH c AS (
+          SELECT orderTotal, customerId, createdAt, note,
+                 CASE WHEN regexp_full_match(trim(note, E' \\t\\n\\r\\f\\x0B'), '[+-]?[0-9]+')
+                      THEN TRY_CAST(trim(note, E' \\t\\n\\r\\f\\x0B') AS INTEGER) END AS note_int
+          FROM txn_docs),
+        u AS (
+        SELECT 'order_total' AS column, 'double' AS source_type, 'decimal(18,2)' AS target_type,
+               count(*) AS rows, count(orderTotal) AS non_null,
+               count(*) FILTER (WHERE orderTotal IS NOT NULL
+                                  AND TRY_CAST(orderTotal AS DECIMAL(18,2)) IS NULL) AS lost
+        FROM c
+        UNION ALL
+        SELECT 'created_at', 'timestamp', 'date', count(*), count(createdAt), 0 FROM c
+        UNION ALL
+        SELECT 'customer_id', 'bigint', 'string', count(*), count(customerId), 0 FROM c
+        UNION ALL
+        SELECT 'note', 'string', 'int', count(*), count(note),
+               count(*) FILTER (WHERE note IS NOT NULL AND note_int IS NULL) FROM c)
+        SELECT *, CASE WHEN non_null > 0 THEN lost / non_null ELSE 0.0 END AS lost_share FROM u""",
+
     "run_ledger": f"""
         SELECT r.table_name, r.run_id, r.run_type, r.prev_run_id, r.status,
                count(p.run_id) AS partitions,
