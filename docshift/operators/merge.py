@@ -2,9 +2,9 @@
 
 Design for scale:
 
-* "one row per key" is a hash aggregate of ``max``/``min`` over a struct whose leading fields
-  are the ordering columns.  It combines map-side, so a key holding a third of the batch never
-  lands whole in one task, unlike a window sort over that key.
+* "one row per key" is an aggregate of ``max``/``min`` over a struct whose leading fields
+  are the ordering columns.  It has a partial (map-side) phase, so a key holding a third of
+  the batch reaches the final phase as one row per task, unlike a window sort over that key.
 * target/batch conflicts are anti/semi joins on the key.  Spark broadcasts the batch side at
   run time only when AQE measures it under ``spark.sql.autoBroadcastJoinThreshold``; otherwise
   both sides shuffle on the key and skewed partitions are split by AQE.
@@ -12,8 +12,6 @@ Design for scale:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,15 +85,6 @@ def null_safe_differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    batch_rows: int
-    kept_rows: int
-    inserted: int
-    replaced: int
-    duplicates: int
-
-
 def merge_actions(target: DataFrame, kept: DataFrame, key: list[str], compare: list[str],
                   batch_counts: DataFrame | None = None) -> DataFrame:
     """What a replace-mode load does per batch key: 'insert', 'update' or 'unchanged'."""

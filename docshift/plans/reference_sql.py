@@ -92,39 +92,38 @@ _DURATIONS = f"""
     FROM firsts
 """
 
-REFERENCE_SQL: dict[str, str] = {
-    "migrate_flat_transactions": f"""
+MIGRATE_FLAT_TRANSACTIONS_SQL = f"""
         SELECT id, customer_id, order_total, status, created_at, {_AUDIT}
-        FROM ({_FLAT_SOURCE}) s WHERE id IS NOT NULL""",
+        FROM ({_FLAT_SOURCE}) s WHERE id IS NOT NULL"""
 
-    "migrate_paid_transactions": """
+MIGRATE_PAID_TRANSACTIONS_SQL = """
         SELECT _id AS id, customerId AS customer_id,
                TRY_CAST(orderTotal AS DECIMAL(18,2)) AS order_total
-        FROM txn_docs WHERE status = 'PAID'""",
+        FROM txn_docs WHERE status = 'PAID'"""
 
-    "upsert_delta_replace": f"""
+UPSERT_DELTA_REPLACE_SQL = f"""
         WITH k AS ({_LATEST})
         SELECT id, customer_id, order_total, status, created_at, {_AUDIT} FROM k
         UNION ALL
-        SELECT * FROM ({_TARGET}) t WHERE id NOT IN (SELECT id FROM k)""",
+        SELECT * FROM ({_TARGET}) t WHERE id NOT IN (SELECT id FROM k)"""
 
-    "insert_delta_if_absent": f"""
+INSERT_DELTA_IF_ABSENT_SQL = f"""
         WITH k AS ({_FIRST})
         SELECT * FROM ({_TARGET}) t
         UNION ALL
         SELECT id, customer_id, order_total, status, created_at, {_AUDIT} FROM k
-        WHERE id NOT IN (SELECT id FROM target_txn)""",
+        WHERE id NOT IN (SELECT id FROM target_txn)"""
 
-    "append_delta_with_conflict_check": f"""
+APPEND_DELTA_WITH_CONFLICT_CHECK_SQL = f"""
         SELECT *, 'target' AS origin FROM ({_TARGET}) t
         UNION ALL
         SELECT id, customer_id, order_total, status, created_at, {_AUDIT}, 'batch' AS origin
-        FROM ({_BATCH}) b""",
+        FROM ({_BATCH}) b"""
 
-    "truncate_and_load": f"""
-        SELECT id, customer_id, order_total, status, created_at, {_AUDIT} FROM ({_LATEST}) k""",
+TRUNCATE_AND_LOAD_SQL = f"""
+        SELECT id, customer_id, order_total, status, created_at, {_AUDIT} FROM ({_LATEST}) k"""
 
-    "validate_migration": f"""
+VALIDATE_MIGRATION_SQL = f"""
         {_DIFF}
         SELECT count(sid) AS source_rows, count(tid) AS target_rows,
                count(*) FILTER (WHERE tid IS NULL) AS missing,
@@ -132,46 +131,46 @@ REFERENCE_SQL: dict[str, str] = {
                count(*) FILTER (WHERE sid IS NOT NULL AND tid IS NOT NULL AND cols <> '') AS changed,
                count(sid) = count(tid) AS counts_match,
                count(*) FILTER (WHERE tid IS NULL OR sid IS NULL OR cols <> '') = 0 AS data_match
-        FROM j""",
+        FROM j"""
 
-    "full_row_diff": f"""
+FULL_ROW_DIFF_SQL = f"""
         {_DIFF}
         SELECT id,
                CASE WHEN tid IS NULL THEN 'missing' WHEN sid IS NULL THEN 'extra' ELSE 'changed' END AS kind,
                CASE WHEN tid IS NOT NULL AND sid IS NOT NULL THEN cols END AS changed_columns
-        FROM j WHERE tid IS NULL OR sid IS NULL OR cols <> ''""",
+        FROM j WHERE tid IS NULL OR sid IS NULL OR cols <> ''"""
 
-    "sampled_row_diff": f"""
+SAMPLED_ROW_DIFF_SQL = f"""
         {_DIFF},
         sample AS (SELECT id FROM (SELECT id FROM s UNION SELECT id FROM t) u
                    ORDER BY md5(id), id LIMIT 1000)
         SELECT id,
                CASE WHEN tid IS NULL THEN 'missing' WHEN sid IS NULL THEN 'extra' ELSE 'changed' END AS kind
-        FROM j WHERE id IN (SELECT id FROM sample) AND (tid IS NULL OR sid IS NULL OR cols <> '')""",
+        FROM j WHERE id IN (SELECT id FROM sample) AND (tid IS NULL OR sid IS NULL OR cols <> '')"""
 
-    "reconcile_counts": f"""
+RECONCILE_COUNTS_SQL = f"""
         WITH s AS (SELECT {_BUCKET.format(k='_id')} AS bucket, count(*) AS n FROM txn_docs GROUP BY 1),
              t AS (SELECT {_BUCKET.format(k='id')} AS bucket, count(*) AS n FROM target_txn GROUP BY 1)
         SELECT coalesce(s.bucket, t.bucket) AS bucket, coalesce(s.n, 0) AS source_rows,
                coalesce(t.n, 0) AS target_rows, coalesce(t.n, 0) - coalesce(s.n, 0) AS difference,
                CASE WHEN coalesce(t.n, 0) = coalesce(s.n, 0) THEN 'MATCH'
                     WHEN coalesce(t.n, 0) > coalesce(s.n, 0) THEN 'SURPLUS' ELSE 'SHORTFALL' END AS verdict
-        FROM s FULL OUTER JOIN t ON s.bucket = t.bucket""",
+        FROM s FULL OUTER JOIN t ON s.bucket = t.bucket"""
 
-    "bucket_bounds": f"""
+BUCKET_BOUNDS_SQL = f"""
         SELECT {_BUCKET.format(k='_id')} AS bucket, count(*) AS rows, min(_id) AS min_id, max(_id) AS max_id,
                min(createdAt) AS min_created, max(createdAt) AS max_created,
                count(*) FILTER (WHERE createdAt IS NULL) AS null_created
-        FROM txn_docs GROUP BY 1""",
+        FROM txn_docs GROUP BY 1"""
 
-    "key_sample": f"""
+KEY_SAMPLE_SQL = f"""
         WITH k AS (SELECT {_BUCKET.format(k='_id')} AS bucket, '_id=' || _id AS key_text,
                           count(*) AS occurrences
                    FROM txn_delta GROUP BY 1, 2)
         SELECT bucket, key_text, occurrences FROM k
-        QUALIFY row_number() OVER (PARTITION BY bucket ORDER BY md5(key_text), key_text) <= 100""",
+        QUALIFY row_number() OVER (PARTITION BY bucket ORDER BY md5(key_text), key_text) <= 100"""
 
-    "merge_preview": f"""
+MERGE_PREVIEW_SQL = f"""
         WITH k AS ({_LATEST}),
              n AS (SELECT _id AS id, count(*) AS batch_rows FROM txn_delta GROUP BY 1)
         SELECT k.id,
@@ -182,26 +181,26 @@ REFERENCE_SQL: dict[str, str] = {
                       OR k.created_at IS DISTINCT FROM t.created_at THEN 'update'
                     ELSE 'unchanged' END AS action,
                n.batch_rows
-        FROM k LEFT JOIN target_txn t ON t.id = k.id JOIN n ON n.id = k.id""",
+        FROM k LEFT JOIN target_txn t ON t.id = k.id JOIN n ON n.id = k.id"""
 
-    "duplicate_key_report": """
+DUPLICATE_KEY_REPORT_SQL = """
         SELECT _id, count(*) AS occurrences,
                count(*) - count(DISTINCT {'a': _id, 'b': customerId, 'c': orderTotal, 'd': status,
                                           'e': createdAt, 'f': updatedAt, 'g': exportedAt}) AS exact_repeats,
                count(DISTINCT {'b': customerId, 'c': orderTotal, 'd': status,
                                'e': createdAt, 'f': updatedAt}) AS versions,
                min(exportedAt) AS first_exported, max(exportedAt) AS last_exported
-        FROM txn_delta GROUP BY _id HAVING count(*) > 1""",
+        FROM txn_delta GROUP BY _id HAVING count(*) > 1"""
 
-    "late_change_report": """
+LATE_CHANGE_REPORT_SQL = """
         SELECT * FROM (
           SELECT r._id, r.exportedAt, r.updatedAt,
                  (SELECT max(u.updatedAt) FROM txn_delta u
                   WHERE u._id = r._id AND u.exportedAt < r.exportedAt) AS newer_seen
           FROM txn_delta r) x
-        WHERE updatedAt < newer_seen""",
+        WHERE updatedAt < newer_seen"""
 
-    "resolve_key": """
+RESOLVE_KEY_SQL = """
         WITH d AS (SELECT 'txn_docs' AS table_name, '_id' AS key_columns, _id AS k FROM txn_docs
                    UNION ALL SELECT 'txn_delta', '_id', _id FROM txn_delta
                    UNION ALL SELECT 'target_txn', 'id', id FROM target_txn),
@@ -212,30 +211,30 @@ REFERENCE_SQL: dict[str, str] = {
                coalesce(sum(n) FILTER (WHERE k IS NULL), 0)::BIGINT AS null_key_rows,
                count(*) FILTER (WHERE k IS NOT NULL AND n > 1) = 0
                  AND coalesce(sum(n) FILTER (WHERE k IS NULL), 0) = 0 AS usable
-        FROM g GROUP BY table_name, key_columns""",
+        FROM g GROUP BY table_name, key_columns"""
 
-    "normalize_timestamps": """
+NORMALIZE_TIMESTAMPS_SQL = """
         SELECT _id,
           regexp_replace(strftime(createdAt, '%Y-%m-%dT%H:%M:%S.%f'), '(\\.000000|000)$', '') || 'Z' AS createdAt,
           regexp_replace(strftime(updatedAt, '%Y-%m-%dT%H:%M:%S.%f'), '(\\.000000|000)$', '') || 'Z' AS updatedAt
-        FROM txn_docs""",
+        FROM txn_docs"""
 
-    "encode_binary": "SELECT _id, to_base64(payload) AS payload FROM txn_docs",
+ENCODE_BINARY_SQL = "SELECT _id, to_base64(payload) AS payload FROM txn_docs"
 
-    "source_filter": "SELECT * FROM txn_docs WHERE status = 'PAID'",
+SOURCE_FILTER_SQL = "SELECT * FROM txn_docs WHERE status = 'PAID'"
 
-    "source_project": "SELECT _id, customerId, orderTotal FROM txn_docs",
+SOURCE_PROJECT_SQL = "SELECT _id, customerId, orderTotal FROM txn_docs"
 
-    "single_partition": "SELECT _id, 0 AS bucket FROM txn_docs",
+SINGLE_PARTITION_SQL = "SELECT _id, 0 AS bucket FROM txn_docs"
 
-    "cast_columns": """
+CAST_COLUMNS_SQL = """
         SELECT _id AS id, TRY_CAST(orderTotal AS DECIMAL(18,2)) AS order_total,
                CAST(createdAt AS DATE) AS created_at, CAST(customerId AS VARCHAR) AS customer_id,
                CASE WHEN regexp_full_match(trim(note, E' \\t\\n\\r\\f\\x0B'), '[+-]?[0-9]+')
                     THEN TRY_CAST(trim(note, E' \\t\\n\\r\\f\\x0B') AS INTEGER) END AS note
-        FROM txn_docs""",
+        FROM txn_docs"""
 
-    "cast_loss_report": """
+CAST_LOSS_REPORT_SQL = """
         WITH c AS (
           SELECT orderTotal, customerId, createdAt, note,
                  CASE WHEN regexp_full_match(trim(note, E' \\t\\n\\r\\f\\x0B'), '[+-]?[0-9]+')
@@ -254,9 +253,9 @@ REFERENCE_SQL: dict[str, str] = {
         UNION ALL
         SELECT 'note', 'string', 'int', count(*), count(note),
                count(*) FILTER (WHERE note IS NOT NULL AND note_int IS NULL) FROM c)
-        SELECT *, CASE WHEN non_null > 0 THEN lost / non_null ELSE 0.0 END AS lost_share FROM u""",
+        SELECT *, CASE WHEN non_null > 0 THEN lost / non_null ELSE 0.0 END AS lost_share FROM u"""
 
-    "run_ledger": f"""
+RUN_LEDGER_SQL = f"""
         SELECT r.table_name, r.run_id, r.run_type, r.prev_run_id, r.status,
                count(p.run_id) AS partitions,
                count(*) FILTER (WHERE p.status = 'PASS') AS passed,
@@ -264,13 +263,13 @@ REFERENCE_SQL: dict[str, str] = {
                count(*) FILTER (WHERE p.status = 'STARTED') AS started,
                count(*) FILTER (WHERE p.status = 'NOT_STARTED') AS not_started
         FROM {_RUNS} r LEFT JOIN {_PARTS} p ON p.table_name = r.table_name AND p.run_id = r.run_id
-        GROUP BY r.table_name, r.run_id, r.run_type, r.prev_run_id, r.status""",
+        GROUP BY r.table_name, r.run_id, r.run_type, r.prev_run_id, r.status"""
 
-    "pending_partitions": f"""
+PENDING_PARTITIONS_SQL = f"""
         SELECT table_name, run_id, partition_id, token_min, token_max, status
-        FROM {_PARTS} p WHERE status IN ('NOT_STARTED', 'STARTED', 'FAIL')""",
+        FROM {_PARTS} p WHERE status IN ('NOT_STARTED', 'STARTED', 'FAIL')"""
 
-    "load_metrics": f"""
+LOAD_METRICS_SQL = f"""
         WITH p AS (
           SELECT table_name, run_id,
                  count(*) FILTER (WHERE status = 'PASS') AS passed,
@@ -292,14 +291,14 @@ REFERENCE_SQL: dict[str, str] = {
                rows_skipped, partitions_completed, partitions_failed, elapsed_seconds,
                CASE WHEN elapsed_seconds IS NULL THEN NULL WHEN elapsed_seconds = 0 THEN 0.0
                     ELSE rows_written / elapsed_seconds END AS throughput
-        FROM m""",
+        FROM m"""
 
-    "failures_by_error_class": f"""
+FAILURES_BY_ERROR_CLASS_SQL = f"""
         SELECT table_name, {_ERROR_CLASS.format(m='run_info')} AS error_class,
                count(*) AS failed_partitions, count(DISTINCT run_id) AS runs
-        FROM {_PARTS} p WHERE status = 'FAIL' GROUP BY 1, 2""",
+        FROM {_PARTS} p WHERE status = 'FAIL' GROUP BY 1, 2"""
 
-    "stuck_runs": f"""
+STUCK_RUNS_SQL = f"""
         SELECT r.table_name, r.run_id, r.start_time,
                count(p.run_id) FILTER (WHERE p.status IN ('NOT_STARTED', 'STARTED', 'FAIL')) AS pending,
                count(p.run_id) FILTER (WHERE p.status = 'PASS') AS passed
@@ -307,9 +306,9 @@ REFERENCE_SQL: dict[str, str] = {
         WHERE r.status = 'STARTED'
           AND NOT EXISTS (SELECT 1 FROM ledger_runs c
                           WHERE c.table_name = r.table_name AND c.prev_run_id = r.run_id)
-        GROUP BY r.table_name, r.run_id, r.start_time""",
+        GROUP BY r.table_name, r.run_id, r.start_time"""
 
-    "run_history": f"""
+RUN_HISTORY_SQL = f"""
         WITH RECURSIVE r AS (SELECT DISTINCT table_name, run_id, prev_run_id FROM ledger_runs),
         walk(table_name, run_id, cur, depth, seen) AS (
           SELECT table_name, run_id, run_id, 0, [run_id] FROM r
@@ -320,9 +319,9 @@ REFERENCE_SQL: dict[str, str] = {
           JOIN r p ON p.table_name = c.table_name AND p.run_id = c.prev_run_id
           WHERE NOT list_contains(w.seen, p.run_id))
         SELECT table_name, run_id, arg_max(cur, depth) AS root_run_id, max(depth)::INTEGER AS depth
-        FROM walk GROUP BY table_name, run_id""",
+        FROM walk GROUP BY table_name, run_id"""
 
-    "log_diagnostics": f"""
+LOG_DIAGNOSTICS_SQL = f"""
         WITH l AS (
           SELECT run, line_no, line,
                  TRY_CAST(regexp_extract(line, '(?i)(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\\s*rows/sec', 1)
@@ -346,16 +345,16 @@ REFERENCE_SQL: dict[str, str] = {
                CASE WHEN insert_completions + copy_completions = 0 THEN 'NO_COMPLETIONS'
                     WHEN insert_completions + copy_completions < 5 THEN 'FEW_COMPLETIONS'
                     WHEN error_lines > 10 THEN 'HIGH_ERRORS' ELSE 'PROGRESSING' END AS verdict
-        FROM a""",
+        FROM a"""
 
-    "daily_error_trend": f"""
+DAILY_ERROR_TREND_SQL = f"""
         SELECT CAST(substr(line, 1, 10) AS DATE) AS day, {_ERROR_CLASS.format(m='line')} AS error_class,
                count(*) AS lines, count(DISTINCT run) AS runs
         FROM {_LOGS} x
         WHERE regexp_matches(line, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} ERROR')
-        GROUP BY 1, 2""",
+        GROUP BY 1, 2"""
 
-    "ledger_log_consistency": f"""
+LEDGER_LOG_CONSISTENCY_SQL = f"""
         WITH p AS (SELECT table_name, run_id,
                           count(*) FILTER (WHERE status = 'PASS') AS lp,
                           count(*) FILTER (WHERE status = 'FAIL') AS lf
@@ -372,16 +371,52 @@ REFERENCE_SQL: dict[str, str] = {
                  AND coalesce(p.lf, 0) = coalesce(g.lfl, 0) AS consistent
         FROM {_RUNS} r
         LEFT JOIN p ON p.table_name = r.table_name AND p.run_id = r.run_id
-        LEFT JOIN g ON g.run = 'logs/migration-' || r.table_name || '-' || r.run_id || '.log'""",
+        LEFT JOIN g ON g.run = 'logs/migration-' || r.table_name || '-' || r.run_id || '.log'"""
 
-    "partition_durations": _DURATIONS,
+PARTITION_DURATIONS_SQL = _DURATIONS
 
-    "slowest_partitions": f"""
+SLOWEST_PARTITIONS_SQL = f"""
         WITH d AS ({_DURATIONS})
         SELECT regexp_extract(run, 'logs/migration-(.*)-(\\d+)\\.log$', 1) AS table_name,
                row_number() OVER (PARTITION BY regexp_extract(run, 'logs/migration-(.*)-(\\d+)\\.log$', 1)
                                   ORDER BY seconds DESC, run, partition_id, started)::INTEGER AS rank,
                run, partition_id, seconds
         FROM d WHERE outcome <> 'unfinished' AND seconds IS NOT NULL
-        QUALIFY rank <= 10""",
+        QUALIFY rank <= 10"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "migrate_flat_transactions": MIGRATE_FLAT_TRANSACTIONS_SQL,
+    "migrate_paid_transactions": MIGRATE_PAID_TRANSACTIONS_SQL,
+    "upsert_delta_replace": UPSERT_DELTA_REPLACE_SQL,
+    "insert_delta_if_absent": INSERT_DELTA_IF_ABSENT_SQL,
+    "append_delta_with_conflict_check": APPEND_DELTA_WITH_CONFLICT_CHECK_SQL,
+    "truncate_and_load": TRUNCATE_AND_LOAD_SQL,
+    "validate_migration": VALIDATE_MIGRATION_SQL,
+    "full_row_diff": FULL_ROW_DIFF_SQL,
+    "sampled_row_diff": SAMPLED_ROW_DIFF_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "bucket_bounds": BUCKET_BOUNDS_SQL,
+    "key_sample": KEY_SAMPLE_SQL,
+    "merge_preview": MERGE_PREVIEW_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "late_change_report": LATE_CHANGE_REPORT_SQL,
+    "resolve_key": RESOLVE_KEY_SQL,
+    "normalize_timestamps": NORMALIZE_TIMESTAMPS_SQL,
+    "encode_binary": ENCODE_BINARY_SQL,
+    "source_filter": SOURCE_FILTER_SQL,
+    "source_project": SOURCE_PROJECT_SQL,
+    "single_partition": SINGLE_PARTITION_SQL,
+    "cast_columns": CAST_COLUMNS_SQL,
+    "cast_loss_report": CAST_LOSS_REPORT_SQL,
+    "run_ledger": RUN_LEDGER_SQL,
+    "pending_partitions": PENDING_PARTITIONS_SQL,
+    "load_metrics": LOAD_METRICS_SQL,
+    "failures_by_error_class": FAILURES_BY_ERROR_CLASS_SQL,
+    "stuck_runs": STUCK_RUNS_SQL,
+    "run_history": RUN_HISTORY_SQL,
+    "log_diagnostics": LOG_DIAGNOSTICS_SQL,
+    "daily_error_trend": DAILY_ERROR_TREND_SQL,
+    "ledger_log_consistency": LEDGER_LOG_CONSISTENCY_SQL,
+    "partition_durations": PARTITION_DURATIONS_SQL,
+    "slowest_partitions": SLOWEST_PARTITIONS_SQL,
 }

@@ -32,7 +32,7 @@ def _no_dupes(pairs):
     return dict(pairs)
 
 
-def judge(line):
+def classify_line(line):
     """(reason, key_type, id, raw_form) for one line, by the documented rules."""
     text = line.strip(WS)
     if text == "":
@@ -74,7 +74,7 @@ def folder(request, data_root):
 
 
 def test_split_rejects_matches_brute_force(spark, folder):
-    want = sorted((f, n, judge(l)[0]) for f, n, l, _ in _lines(folder) if judge(l)[0])
+    want = sorted((f, n, classify_line(l)[0]) for f, n, l, _ in _lines(folder) if classify_line(l)[0])
     got = sorted(tuple(r) for r in q.split_rejects(spark, folder).collect())
     assert got == want
 
@@ -82,7 +82,7 @@ def test_split_rejects_matches_brute_force(spark, folder):
 def test_normalize_key_matches_brute_force(spark, folder):
     want = []
     for f, n, line, _ in _lines(folder):
-        reason, kt, key, _raw = judge(line)
+        reason, kt, key, _raw = classify_line(line)
         if reason is None:
             want.append((f, n, key, kt))
     got = sorted(tuple(r) for r in q.normalize_key(spark, folder).collect())
@@ -92,7 +92,7 @@ def test_normalize_key_matches_brute_force(spark, folder):
 def test_uuid_key_matches_brute_force(spark, folder):
     want = []
     for f, n, line, _ in _lines(folder):
-        reason, _kt, key, _raw = judge(line)
+        reason, _kt, key, _raw = classify_line(line)
         if reason is not None:
             continue
         plain = re.fullmatch(r"[0-9a-fA-F]{32}", key)
@@ -109,7 +109,7 @@ def test_uuid_key_matches_brute_force(spark, folder):
 def test_latest_document_per_key_matches_brute_force(spark, folder):
     best = {}
     for f, n, line, exported in _lines(folder):
-        reason, _kt, key, _raw = judge(line)
+        reason, _kt, key, _raw = classify_line(line)
         if reason is None:
             order = (exported, f, n)
             if key not in best or order > best[key][0]:
@@ -122,7 +122,7 @@ def test_latest_document_per_key_matches_brute_force(spark, folder):
 def test_key_collisions_match_brute_force(spark, folder):
     forms, lines = defaultdict(set), Counter()
     for _f, _n, line, _e in _lines(folder):
-        reason, _kt, key, raw = judge(line)
+        reason, _kt, key, raw = classify_line(line)
         if reason is None:
             forms[key].add(raw)
             lines[key] += 1
@@ -178,7 +178,7 @@ def test_export_file_report_matches_brute_force(spark, folder):
     for f, n, line, e in rows:
         p = per[f]
         p[0] += 1
-        p[1] += judge(line)[0] is not None
+        p[1] += classify_line(line)[0] is not None
         p[2] += first_pos[line] != (f, n)
         p[3] = e
     want = []
