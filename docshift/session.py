@@ -23,7 +23,7 @@ def build_session(master: str | None = None, app_name: str = "docshift",
     """Return a SparkSession tuned for load jobs.
 
     UTC session time zone (load text is rendered in UTC), AQE with skew-join handling and
-    partition coalescing on, and the web UI off.
+    partition coalescing on, RocksDB for streaming state, and the web UI off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +36,9 @@ def build_session(master: str | None = None, app_name: str = "docshift",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # streaming state (per-key winners, per-run counters) can outgrow the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

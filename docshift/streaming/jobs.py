@@ -54,7 +54,7 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 
 
 def stream_profile_exports(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           source_system: str, files_per_trigger: int = 1,
+                           source_system: str, files_per_trigger: int = 100,
                            available_now: bool = True) -> list[StreamingQuery]:
     """Continuous as-is load: per key the last accepted line by (exported_at, file, line_no).
 
@@ -85,7 +85,7 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
 
 def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         base: DataFrame, spec: FlatSpec, load_time: datetime,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Replace-mode upsert of a change stream into a copy of the flat target.
 
     Per id the row with the latest exportedAt wins (ties: greatest order_total, then status,
@@ -111,7 +111,7 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                           files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Per-run log diagnostics kept current as log lines arrive.
 
     Copies of a line (same run and line number) are dropped with streaming deduplication;

@@ -204,3 +204,17 @@ def test_flat_map_requires_fields(spark):
     spec = FlatSpec(renames={"_id": "id", "missing": "m"})
     with pytest.raises(SpecError, match="missing"):
         mapping.flat_map(df, spec, dt.datetime.now(UTC))
+
+
+def test_scan_collection_names_missing_or_retyped_fields(spark, tmp_path):
+    from docshift.sources.collection import TRANSACTIONS_SCHEMA, scan_collection
+
+    missing = str(tmp_path / "missing")
+    spark.createDataFrame([("a",)], "_id string").write.parquet(missing)
+    with pytest.raises(SpecError, match="customerId"):
+        scan_collection(spark, missing, schema=TRANSACTIONS_SCHEMA)
+    retyped = str(tmp_path / "retyped")
+    full = spark.createDataFrame([], TRANSACTIONS_SCHEMA).withColumn("orderTotal", F.lit("x"))
+    full.write.parquet(retyped)
+    with pytest.raises(SpecError, match="orderTotal"):
+        scan_collection(spark, retyped, schema=TRANSACTIONS_SCHEMA)
