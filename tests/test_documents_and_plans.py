@@ -77,7 +77,7 @@ def test_flat_with_remainder_matches_brute_force(spark, sf_dir, source):
 
 
 def test_render_text_matches_brute_force(spark, sf_dir, source):
-    for r in q.render_text(spark, sf_dir).limit(3000).collect():
+    for r in q.render_text(spark, sf_dir).collect():
         row = source[r["_id"]]
         assert r.createdAt == _iso(row["createdAt"]) and r.updatedAt == _iso(row["updatedAt"])
         assert r.payload == (None if row["payload"] is None else base64.b64encode(row["payload"]).decode())
