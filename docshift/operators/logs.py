@@ -2,7 +2,7 @@
 
 ``run`` is the log file name ``logs/migration-<table_name>-<run_id>.log``; lines follow
 ``yyyy-MM-dd HH:mm:ss LEVEL [thread] Class:line - message``, with unprefixed continuation
-lines.  Rows that repeat ``(run, line_no)`` are copies and count once.
+lines.  ``(run, line_no)`` identifies a line; a log table holds no row twice.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions.classify import (ERROR_LINE_PREFIX, contains_ci, error_class,
                                          line_time)
-from docshift.operators.ledger import distinct_runs, partition_counts
+from docshift.operators.ledger import partition_counts
 
 LOG_KEY = ["run", "line_no"]
 _RUN_NAME = r"logs/migration-(.*)-(\d+)\.log$"
@@ -23,11 +23,6 @@ _DONE = r"Partition (\d+) completed"
 _FAILED = r"Error executing partition (\d+):"
 
 
-def distinct_lines(logs: DataFrame) -> DataFrame:
-    """One row per (run, line_no); copies are whole-row equal, so a hash ``distinct`` does."""
-    return logs.distinct()
-
-
 def run_table_name(run: Column) -> Column:
     """Target table of a log file name: the text between 'logs/migration-' and '-<run_id>.log'."""
     return F.regexp_extract(run, _RUN_NAME, 1)
@@ -77,7 +72,7 @@ def diagnostics_verdict(agg: DataFrame) -> DataFrame:
 
 def log_diagnostics(logs: DataFrame) -> DataFrame:
     """One row per log file: error classes, completions by mode, last throughput, verdict."""
-    flags = line_flags(distinct_lines(logs))
+    flags = line_flags(logs)
     return diagnostics_verdict(flags.groupBy("run").agg(*diagnostics_aggregates()))
 
 
@@ -91,7 +86,7 @@ def partition_durations(logs: DataFrame) -> DataFrame:
     start_n = F.regexp_extract(line, _START, 1)
     done_n = F.regexp_extract(line, _DONE, 1)
     fail_n = F.regexp_extract(line, _FAILED, 1)
-    events = distinct_lines(logs).select(
+    events = logs.select(
         "run", "line_no", line_time(line).alias("ts"),
         F.when(start_n != "", start_n.cast("int")).alias("start_n"),
         F.when(done_n != "", done_n.cast("int")).alias("done_n"),
@@ -139,7 +134,7 @@ def slowest_partitions(durations: DataFrame, top: int = 10) -> DataFrame:
 
 def daily_error_trend(logs: DataFrame) -> DataFrame:
     """ERROR lines per day and error class, with the number of runs they came from."""
-    errors = distinct_lines(logs).filter(F.col("line").rlike(ERROR_LINE_PREFIX))
+    errors = logs.filter(F.col("line").rlike(ERROR_LINE_PREFIX))
     return (errors.select(F.to_date(F.substring("line", 1, 10)).alias("day"),
                           error_class(F.col("line")).alias("error_class"), "run")
             .groupBy("day", "error_class")
@@ -149,14 +144,14 @@ def daily_error_trend(logs: DataFrame) -> DataFrame:
 def ledger_log_consistency(runs: DataFrame, parts: DataFrame, logs: DataFrame) -> DataFrame:
     """Per ledger run: PASS/FAIL partitions against the log's completions/failures."""
     counts = partition_counts(parts).select("table_name", "run_id", "passed", "failed")
-    per_log = (distinct_lines(logs)
+    per_log = (logs
                .select("run",
                        (F.col("line").contains("completed (COPY mode)")
                         | F.col("line").contains("completed (INSERT mode)")).alias("c"),
                        F.col("line").contains("Error executing partition").alias("f"))
                .groupBy("run").agg(F.count_if("c").alias("log_completions"),
                                    F.count_if("f").alias("log_failures")))
-    r = distinct_runs(runs).select(
+    r = runs.select(
         "table_name", "run_id",
         F.concat(F.lit("logs/migration-"), F.col("table_name"), F.lit("-"),
                  F.col("run_id").cast("string"), F.lit(".log")).alias("run"))

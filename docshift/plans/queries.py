@@ -140,7 +140,7 @@ def migrate_profiles_as_is(spark: SparkSession, folder: str) -> DataFrame:
 def _resume_choice(runs: DataFrame, table_name: str) -> tuple[int, int]:
     """(previous run to resume, new run id): the latest crashed run of the table, else its
     latest run; the new id follows every id the table has used."""
-    rows = (ledger_ops.distinct_runs(runs).filter(F.col("table_name") == table_name)
+    rows = (runs.filter(F.col("table_name") == table_name)
             .select("run_id", "status").collect())  # one row per run of one table
     if not rows:
         return 0, 1

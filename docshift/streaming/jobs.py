@@ -114,11 +114,11 @@ def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, check
                            files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Per-run log diagnostics kept current as log lines arrive.
 
-    Copies of a line (same run and line number) are dropped with streaming deduplication;
-    the per-run counters and the last throughput line live in the aggregation state.
+    Each line arrives once (the checkpoint keeps a restart from reading a file again); the
+    per-run counters and the last throughput line live in the aggregation state.
     """
     lines = _source(spark, landing, JOB_LOG_SCHEMA, files_per_trigger)
-    flags = log_ops.line_flags(lines.dropDuplicates(log_ops.LOG_KEY))
+    flags = log_ops.line_flags(lines)
     agg = flags.groupBy("run").agg(*log_ops.diagnostics_aggregates())
     diagnostics = log_ops.diagnostics_verdict(agg)
     table = os.path.join(target, "table")
