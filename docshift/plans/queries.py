@@ -21,7 +21,7 @@ from docshift.operators import merge, profiles, validate
 from docshift.plans import jobs
 from docshift.plans.ledger_store import RunLedger
 from docshift.plans.sinks import write_parquet, write_text_lines
-from docshift.session import new_run_folder
+from docshift.session import new_run_folder, path_exists
 from docshift.sources import collection, partitioning
 from docshift.spec import SOURCE_SYSTEM, TRANSACTIONS_FLAT, TRANSACTIONS_PAID, FlatSpec, utc_now
 
@@ -58,7 +58,7 @@ def _target_with_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_back(spark: SparkSession, path: str, columns: list[str],
                schema: T.StructType | None = None) -> DataFrame:
-    if not os.path.exists(path) and schema is not None:
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*columns)
 
