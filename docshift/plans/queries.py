@@ -302,15 +302,23 @@ def export_copy_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected export lines with reasons; accepted lines and counts by reason are written."""
+    """Rejected export lines with reasons; accepted lines and counts by reason are written.
+
+    Lines are parsed once into a table partitioned by outcome: its accepted part is the
+    accepted output and its rejected part the rejects, so no line is parsed twice.
+    """
     run = new_run_folder(spark, "split_rejects")
-    accepted, rejected = profiles.split_rejects(_table(spark, folder, "profile_export"))
-    write_parquet(accepted.select("file", "line_no", "id", "key_type", "line"),
-                  os.path.join(run, "accepted"))
-    out = os.path.join(run, "rejected")
-    write_parquet(rejected.select("file", "line_no", "reason"), out)
-    write_parquet(profiles.reject_counts(spark.read.parquet(out)), os.path.join(run, "counts"))
-    return spark.read.parquet(out)
+    staged = os.path.join(run, "lines")
+    parsed = profiles.parsed_lines(_table(spark, folder, "profile_export"))
+    write_parquet(parsed.select("file", "line_no", "id", "key_type", "reason", "line",
+                                F.when(F.col("reason").isNull(), "accepted")
+                                .otherwise("rejected").alias("outcome")),
+                  staged, partition_by=["outcome"])
+    if not path_exists(spark, os.path.join(staged, "outcome=rejected")):
+        return spark.createDataFrame([], "file string, line_no bigint, reason string")
+    rejected = spark.read.parquet(os.path.join(staged, "outcome=rejected"))
+    write_parquet(profiles.reject_counts(rejected), os.path.join(run, "counts"))
+    return rejected.select("file", "line_no", "reason")
 
 
 # ----------------------------------------------------------------- mapping reports
