@@ -22,7 +22,7 @@ from docshift.plans import jobs
 from docshift.plans.ledger_store import RunLedger
 from docshift.plans.sinks import write_parquet, write_text_lines
 from docshift.session import new_run_folder, path_exists
-from docshift.sources import collection, partitioning
+from docshift.sources import collection, documents, partitioning
 from docshift.spec import SOURCE_SYSTEM, TRANSACTIONS_FLAT, TRANSACTIONS_PAID, FlatSpec, utc_now
 
 FLAT_COLUMNS = ["id", "customer_id", "order_total", "status", "created_at"]
@@ -400,6 +400,12 @@ def bucket_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- export keys
 
+def infer_document_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines that are JSON objects as typed rows under one schema inferred from all."""
+    return documents.read_documents(_table(spark, folder, "profile_export"),
+                                    keep=["file", "line_no"])
+
+
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.normalized_keys(_table(spark, folder, "profile_export"))
 

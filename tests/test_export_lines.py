@@ -190,3 +190,28 @@ def test_export_file_report_matches_brute_force(spark, folder):
         want.append((f, lines, rej, rep, e_utc.replace(tzinfo=None), path_date, late))
     got = sorted(tuple(r) for r in q.export_file_report(spark, folder).collect())
     assert got == sorted(want)
+
+
+def test_inferred_schema_reads_every_object_line(spark, folder):
+    objects = {}
+    for f, n, line, _e in _lines(folder):
+        reason = classify_line(line)[0]
+        if reason in (None, "missing_key", "bad_key"):
+            objects[(f, n)] = json.loads(line.strip(WS))
+    df = q.infer_document_schema(spark, folder)
+    fields = set().union(*[set(d) for d in objects.values()])
+    assert set(df.columns) == {"file", "line_no"} | fields
+    rows = {(r["file"], r["line_no"]): r for r in df.collect()}
+    assert set(rows) == set(objects)
+    text_fields = [f.name for f in df.schema.fields
+                   if f.dataType.typeName() == "string" and f.name not in ("file",)]
+    for pos, doc in objects.items():
+        for name in text_fields:
+            value = doc.get(name)
+            got = rows[pos][name]
+            if isinstance(value, str):
+                assert got == value, (pos, name)
+            elif value is None:
+                assert got is None, (pos, name)
+            elif isinstance(value, (dict, list)):
+                assert json.loads(got) == value, (pos, name)
