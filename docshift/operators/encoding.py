@@ -7,7 +7,6 @@ built-in expression (no Python UDF), so the plan stays one codegen stage after t
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift.functions.deep import is_nested, json_text
