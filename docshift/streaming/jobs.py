@@ -2,7 +2,8 @@
 
 Each job reads a folder where Parquet files land (one file per arriving export, change batch
 or log chunk), keeps its per-key winner in Spark's state store through a streaming
-aggregation, and upserts the changed keys into a versioned target in ``foreachBatch``.
+aggregation, and writes the changed keys of each micro-batch to a change-log target in
+``foreachBatch`` (see ``docshift.streaming.versioned``).
 The aggregations are ``max`` over ordering structs and counts, which are mergeable, so the
 result does not depend on how rows are split into micro-batches, and per-key state scales
 out with the shuffle partitions of the stateful operator.
@@ -11,6 +12,7 @@ out with the shuffle partitions of the stateful operator.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from docshift.functions.jsonkeys import parse_lines
 from docshift.operators import logs as log_ops
 from docshift.operators.mapping import flat_map
 from docshift.spec import FlatSpec
-from docshift.streaming.versioned import upsert_version
+from docshift.streaming.versioned import ChangeLogTable
 
 PROFILE_EXPORT_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -45,6 +47,14 @@ def _source(spark: SparkSession, landing: str, schema: T.StructType,
             .parquet(landing))
 
 
+@dataclass
+class StreamRun:
+    """The started queries and the target they keep current."""
+
+    queries: list[StreamingQuery]
+    table: ChangeLogTable
+
+
 def _run(query_builder, available_now: bool) -> StreamingQuery:
     q = query_builder.trigger(availableNow=True).start() if available_now \
         else query_builder.start()
@@ -55,7 +65,7 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 
 def stream_profile_exports(spark: SparkSession, landing: str, target: str, checkpoint: str,
                            source_system: str, files_per_trigger: int = 100,
-                           available_now: bool = True) -> list[StreamingQuery]:
+                           available_now: bool = True) -> StreamRun:
     """Continuous as-is load: per key the last accepted line by (exported_at, file, line_no).
 
     Two queries over the landing folder, each with its own checkpoint: rejected lines go to
@@ -73,19 +83,19 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
                .agg(F.max(F.struct("exported_at", "file", "line_no", "line")).alias("w"))
                .select("id", F.col("w.line").alias("doc"),
                        F.lit(source_system).alias("source_system")))
-    table = os.path.join(target, "table")
+    table = ChangeLogTable(spark, os.path.join(target, "table"), ["id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, batch, table, batch_id, ["id"])
+        table.upsert(batch, batch_id)
 
     loads = (winners.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", os.path.join(checkpoint, "table")))
-    return [_run(quarantine, available_now), _run(loads, available_now)]
+    return StreamRun([_run(quarantine, available_now), _run(loads, available_now)], table)
 
 
 def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         base: DataFrame, spec: FlatSpec, load_time: datetime,
-                        files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int = 100, available_now: bool = True) -> StreamRun:
     """Replace-mode upsert of a change stream into a copy of the flat target.
 
     Per id the row with the latest exportedAt wins (ties: greatest order_total, then status,
@@ -100,18 +110,18 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
     winners = rows.groupBy("id").agg(F.max(F.struct(
         "exportedAt", "order_total", "status", *rest)).alias("w"))
     updates = winners.select("id", *[F.col(f"w.{c}").alias(c) for c in columns if c != "id"])
-    table = os.path.join(target, "table")
+    table = ChangeLogTable(spark, os.path.join(target, "table"), ["id"], base=base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, batch.select(*columns), table, batch_id, ["id"], base=base)
+        table.upsert(batch.select(*columns), batch_id)
 
     builder = (updates.writeStream.outputMode("update").foreachBatch(sink)
                .option("checkpointLocation", checkpoint))
-    return _run(builder, available_now)
+    return StreamRun([_run(builder, available_now)], table)
 
 
 def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
+                           files_per_trigger: int = 100, available_now: bool = True) -> StreamRun:
     """Per-run log diagnostics kept current as log lines arrive.
 
     Each line arrives once (the checkpoint keeps a restart from reading a file again); the
@@ -121,11 +131,11 @@ def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, check
     flags = log_ops.line_flags(lines)
     agg = flags.groupBy("run").agg(*log_ops.diagnostics_aggregates())
     diagnostics = log_ops.diagnostics_verdict(agg)
-    table = os.path.join(target, "table")
+    table = ChangeLogTable(spark, os.path.join(target, "table"), ["run"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, batch, table, batch_id, ["run"])
+        table.upsert(batch, batch_id)
 
     builder = (diagnostics.writeStream.outputMode("update").foreachBatch(sink)
                .option("checkpointLocation", checkpoint))
-    return _run(builder, available_now)
+    return StreamRun([_run(builder, available_now)], table)

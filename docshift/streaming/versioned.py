@@ -1,73 +1,100 @@
-"""A keyed target table kept current from a stream, one immutable version per micro-batch.
-
-Structured Streaming checkpoints the source offsets and the aggregation state; the sink
-writes version ``v=<batch_id>`` from the newest earlier version plus the micro-batch's
-updated keys, and never rewrites a version another reader may be using.  A micro-batch that
-is replayed after a crash recomputes the same version from the same inputs, so a restart
-neither loses nor reapplies changes.  Folders are listed through the Hadoop FileSystem API,
-so the same code runs on a local disk, HDFS or an object store.
+"""A keyed target kept current from a stream: a base table plus per-micro-batch change sets.
+
+Each micro-batch writes only its changed keys, to ``changes/batch=<id>``, and then a commit
+marker.  Structured Streaming checkpoints the source offsets and the aggregation state; a
+micro-batch replayed after a crash rewrites the same change set from the same inputs, so a
+restart neither loses nor reapplies changes, and a change set without its marker is never
+read.  The current table is the base without the changed keys plus, per key, the row of the
+latest committed change set: one anti join and one aggregate over the change sets, which
+``compact`` folds into a new base when they grow.  Folders are listed through the Hadoop
+FileSystem API, so the same code runs on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docshift.session import path_exists
 
 _COMMITTED = "_COMMITTED"
+_BATCH = "_batch"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, p
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids of the versions whose write completed, ascending."""
-    jvm, fs, root = _fs_and_path(spark, table_path)
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the sub-folders ``<prefix><id>`` of ``folder`` that carry a commit marker."""
+    jvm, fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMMITTED)):
-            out.append(int(name[2:]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMMITTED)):
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def version_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/v={batch_id}"
-
-
-def latest_version(spark: SparkSession, table_path: str, before: int | None = None) -> str | None:
-    versions = [v for v in committed_versions(spark, table_path) if before is None or v < before]
-    return version_path(table_path, versions[-1]) if versions else None
-
-
-def write_version(spark: SparkSession, df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write (or, on replay, rewrite) version ``batch_id`` and mark it committed."""
-    path = version_path(table_path, batch_id)
-    df.write.mode("overwrite").parquet(path)
-    jvm, fs, _ = _fs_and_path(spark, path)
+def _mark(spark: SparkSession, path: str) -> None:
+    jvm, fs, _ = _fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(path, _COMMITTED), True).close()
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    latest = latest_version(spark, table_path)
-    return spark.read.parquet(latest) if latest else None
-
-
-def upsert_version(spark: SparkSession, updates: DataFrame, table_path: str, batch_id: int,
-                   key: list[str], base: DataFrame | None = None) -> None:
-    """Version ``batch_id`` = previous version without the updated keys, plus the updates.
-
-    ``base`` is the table before the first micro-batch (for example an earlier load).
-    """
-    prev_path = latest_version(spark, table_path, before=batch_id)
-    prev = spark.read.parquet(prev_path) if prev_path else base
-    if prev is None:
-        merged = updates
-    else:
-        merged = prev.join(updates.select(*key), on=key, how="left_anti").unionByName(
-            updates.select(*prev.columns))
-    write_version(spark, merged, table_path, batch_id)
+class ChangeLogTable:
+    """A keyed table under ``path``: ``base/v=<n>`` snapshots and ``changes/batch=<id>`` sets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str],
+                 base: DataFrame | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.initial = base
+
+    def _changes_dir(self, batch_id: int) -> str:
+        return f"{self.path}/changes/batch={batch_id}"
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Record ``rows`` (one per key) as the change set of micro-batch ``batch_id``."""
+        out = self._changes_dir(batch_id)
+        rows.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(out)
+        _mark(self.spark, out)
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        snapshots = _committed(self.spark, f"{self.path}/base", "v=")
+        if snapshots:
+            v = snapshots[-1]
+            return self.spark.read.parquet(f"{self.path}/base/v={v}"), v
+        return self.initial, -1
+
+    def current(self) -> DataFrame | None:
+        """Base rows whose key has no later change, plus each key's latest change."""
+        base, upto = self._base()
+        batches = [b for b in _committed(self.spark, f"{self.path}/changes", "batch=") if b > upto]
+        if not batches:
+            return base
+        changes = self.spark.read.parquet(*[self._changes_dir(b) for b in batches])
+        columns = [c for c in changes.columns if c != _BATCH]
+        rest = [c for c in columns if c not in self.key]
+        latest = (changes.groupBy(*self.key)
+                  .agg(F.max_by(F.struct(*rest), F.col(_BATCH)).alias("_w"))
+                  .select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in rest]))
+        if base is None:
+            return latest.select(*columns)
+        kept = base.join(latest.select(*self.key), on=self.key, how="left_anti")
+        return kept.select(*base.columns).unionByName(latest.select(*base.columns))
+
+    def compact(self) -> None:
+        """Fold every committed change set into a new base snapshot."""
+        batches = _committed(self.spark, f"{self.path}/changes", "batch=")
+        if not batches:
+            return
+        out = f"{self.path}/base/v={batches[-1]}"
+        if path_exists(self.spark, f"{out}/{_COMMITTED}"):
+            return
+        self.current().write.mode("overwrite").parquet(out)
+        _mark(self.spark, out)
