@@ -55,6 +55,12 @@ class StreamRun:
     table: ChangeLogTable
 
 
+def _maybe_compact(table: ChangeLogTable, batch_id: int, every: int) -> None:
+    """Fold the change sets into a new base after every ``every`` micro-batches."""
+    if every and (batch_id + 1) % every == 0:
+        table.compact()
+
+
 def _run(query_builder, available_now: bool) -> StreamingQuery:
     q = query_builder.trigger(availableNow=True).start() if available_now \
         else query_builder.start()
@@ -65,7 +71,7 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 
 def stream_profile_exports(spark: SparkSession, landing: str, target: str, checkpoint: str,
                            source_system: str, files_per_trigger: int = 100,
-                           available_now: bool = True) -> StreamRun:
+                           available_now: bool = True, compact_every: int = 50) -> StreamRun:
     """Continuous as-is load: per key the last accepted line by (exported_at, file, line_no).
 
     Two queries over the landing folder, each with its own checkpoint: rejected lines go to
@@ -87,6 +93,7 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        _maybe_compact(table, batch_id, compact_every)
 
     loads = (winners.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", os.path.join(checkpoint, "table")))
@@ -95,7 +102,8 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
 
 def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         base: DataFrame, spec: FlatSpec, load_time: datetime,
-                        files_per_trigger: int = 100, available_now: bool = True) -> StreamRun:
+                        files_per_trigger: int = 100, available_now: bool = True,
+                        compact_every: int = 50) -> StreamRun:
     """Replace-mode upsert of a change stream into a copy of the flat target.
 
     Per id the row with the latest exportedAt wins (ties: greatest order_total, then status,
@@ -114,6 +122,7 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select(*columns), batch_id)
+        _maybe_compact(table, batch_id, compact_every)
 
     builder = (updates.writeStream.outputMode("update").foreachBatch(sink)
                .option("checkpointLocation", checkpoint))
@@ -121,7 +130,8 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           files_per_trigger: int = 100, available_now: bool = True) -> StreamRun:
+                           files_per_trigger: int = 100, available_now: bool = True,
+                           compact_every: int = 50) -> StreamRun:
     """Per-run log diagnostics kept current as log lines arrive.
 
     Each line arrives once (the checkpoint keeps a restart from reading a file again); the
@@ -135,6 +145,7 @@ def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, check
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        _maybe_compact(table, batch_id, compact_every)
 
     builder = (diagnostics.writeStream.outputMode("update").foreachBatch(sink)
                .option("checkpointLocation", checkpoint))

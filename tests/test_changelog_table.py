@@ -31,3 +31,22 @@ def test_upserts_replays_and_compaction(spark):
     assert _rows(after.current()) == [("1", "old"), ("2", "a"), ("3", "c")]
     after.upsert(spark.createDataFrame([("1", "new")], "id string, v string"), 3)
     assert _rows(after.current()) == [("1", "new"), ("2", "a"), ("3", "c")]
+
+
+def test_stream_compacts_on_schedule(spark):
+    from docshift.streaming import jobs as stream_jobs
+
+    root = tempfile.mkdtemp(prefix="docshift-stream-")
+    landing = os.path.join(root, "landing")
+    # made-up log lines arriving as three files
+    for i in range(3):
+        spark.createDataFrame(
+            [("logs/migration-t-1.log", i * 10 + j, f"2026-05-01 00:00:0{j} INFO  [x] A:1 - "
+              f"Partition {j} completed (COPY mode) with {j} rows") for j in range(3)],
+            "run string, line_no long, line string").coalesce(1).write.mode("append").parquet(landing)
+    done = stream_jobs.stream_log_diagnostics(spark, landing, os.path.join(root, "target"),
+                                              os.path.join(root, "checkpoint"),
+                                              files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(root, "target", "table", "base", "v=1"))
+    row = done.table.current().first()
+    assert (row.copy_completions, row.verdict) == (9, "PROGRESSING")
