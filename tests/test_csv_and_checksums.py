@@ -100,3 +100,20 @@ def test_checksums_match_brute_force(spark, data_root, folder_name):
     got = sorted((r.bucket, r.source_rows, r.target_rows, int(r.source_sum), int(r.target_sum),
                   r.match) for r in q.checksum_compare(spark, folder).collect())
     assert got == want
+
+
+def test_checksums_ignore_order_and_partitioning_but_catch_one_cell(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from docshift.operators import validate
+
+    source = q._flat_source(spark, sf_dir)
+    reshuffled = source.repartition(7, "status").orderBy(F.rand(3))
+    same = validate.checksum_compare(source, reshuffled, "id", q.FLAT_COLUMNS).collect()
+    assert all(r.match for r in same)
+    first_id = source.agg(F.min("id")).first()[0]
+    changed = source.withColumn(
+        "status", F.when(F.col("id") == first_id, F.concat(F.coalesce("status", F.lit("")), F.lit("x")))
+        .otherwise(F.col("status")))
+    diff = validate.checksum_compare(source, changed, "id", q.FLAT_COLUMNS).collect()
+    assert sum(not r.match for r in diff) == 1
