@@ -506,6 +506,10 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.run_history(_table(spark, folder, "ledger_runs"))
 
 
+def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger_ops.partition_skew(_table(spark, folder, "ledger_parts"))
+
+
 def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.stuck_runs(_table(spark, folder, "ledger_runs"),
                                  _table(spark, folder, "ledger_parts"))

@@ -384,6 +384,16 @@ SLOWEST_PARTITIONS_SQL = f"""
         FROM d WHERE outcome <> 'unfinished' AND seconds IS NOT NULL
         QUALIFY rank <= 10"""
 
+PARTITION_SKEW_REPORT_SQL = f"""
+        WITH d AS (SELECT table_name, run_id, partition_id,
+                          CAST(regexp_extract(run_info, 'rowsWritten=(\\d+)', 1) AS BIGINT) AS rows
+                   FROM {_PARTS} p
+                   WHERE status = 'PASS' AND regexp_extract(run_info, 'rowsWritten=(\\d+)', 1) <> '')
+        SELECT table_name, run_id, count(*) AS partitions, sum(rows)::BIGINT AS rows_written,
+               max(rows) AS max_rows, arg_max(partition_id, {{'r': rows, 'p': partition_id}}) AS hottest_partition,
+               CASE WHEN sum(rows) > 0 THEN max(rows) / (sum(rows) / count(*)) END AS skew
+        FROM d GROUP BY table_name, run_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "migrate_flat_transactions": MIGRATE_FLAT_TRANSACTIONS_SQL,
     "migrate_paid_transactions": MIGRATE_PAID_TRANSACTIONS_SQL,
@@ -413,6 +423,7 @@ REFERENCE_SQL: dict[str, str] = {
     "load_metrics": LOAD_METRICS_SQL,
     "failures_by_error_class": FAILURES_BY_ERROR_CLASS_SQL,
     "stuck_runs": STUCK_RUNS_SQL,
+    "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
     "run_history": RUN_HISTORY_SQL,
     "log_diagnostics": LOG_DIAGNOSTICS_SQL,
     "daily_error_trend": DAILY_ERROR_TREND_SQL,
