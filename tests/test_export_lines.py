@@ -7,6 +7,7 @@ literally; the Spark operators must agree with it line for line.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -68,7 +69,8 @@ def _sorted_json(value):
     return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module",
+                params=os.environ.get("EXPORT_LINE_FOLDERS", "sf0.01,odd").split(","))
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from docshift.plans import queries as q
@@ -12,7 +14,7 @@ QUERY_FUNCTIONS = {name: getattr(q, name) for name in REFERENCE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.01,odd").split(","))
 def test_query_matches_reference_sql(spark, duck, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
     result = QUERY_FUNCTIONS[name](spark, folder)
