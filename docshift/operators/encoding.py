@@ -7,6 +7,7 @@ built-in expression (no Python UDF), so the plan stays one codegen stage after t
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift.functions.deep import is_nested, json_text
@@ -74,16 +75,23 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def copy_csv_line(df: DataFrame, columns: list[str] | None = None,
-                  delimiter: str = ",", quote: str = '"') -> Column:
-    """The bulk-load CSV line of each row over ``columns`` (default: all), no terminator."""
+def with_copy_csv_line(df: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None,
+                       line_col: str = "line", delimiter: str = ",", quote: str = '"') -> DataFrame:
+    """``keep`` columns plus the bulk-load CSV line of each row over ``columns`` (default all).
+
+    The fields are rendered as text in one projection and encoded in the next, so each value
+    is formatted once even though the encoder looks at it several times.
+    """
     names = columns if columns is not None else df.columns
+    keep = keep or []
     types = {f.name: f.dataType for f in df.schema.fields}
-    return csv_line([value_text(col_of(n), types[n]) for n in names], delimiter, quote)
+    texts = df.select(*[col_of(k) for k in keep],
+                      *[value_text(col_of(n), types[n]).alias(f"_f{i}") for i, n in enumerate(names)])
+    line = csv_line([F.col(f"_f{i}") for i in range(len(names))], delimiter, quote)
+    return texts.select(*[col_of(k) for k in keep], line.alias(line_col))
 
 
 def export_copy_csv(df: DataFrame, key: str, columns: list[str] | None = None,
                     delimiter: str = ",", quote: str = '"') -> DataFrame:
     """(key, line) pairs: each row encoded as one COPY-format CSV line."""
-    return df.select(col_of(key).alias(key),
-                     copy_csv_line(df, columns, delimiter, quote).alias("line"))
+    return with_copy_csv_line(df, columns, [key], "line", delimiter, quote)

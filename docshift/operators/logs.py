@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docshift.functions.classify import (ERROR_LINE_PREFIX, contains_ci, error_class,
-                                         line_time)
+from docshift.functions.classify import ERROR_LINE_PREFIX, error_class, line_time
 from docshift.operators.ledger import partition_counts
 
 LOG_KEY = ["run", "line_no"]
@@ -30,17 +29,26 @@ def run_table_name(run: Column) -> Column:
 
 def line_flags(logs: DataFrame) -> DataFrame:
     """Per line: the 0/1 indicators and the throughput value the diagnostics aggregate."""
-    line = F.col("line")
-    is_tp = line.rlike(_THROUGHPUT_LINE)
+    staged = logs.select("run", "line_no", "line", F.lower("line").alias("_low"),
+                         F.col("line").rlike(_THROUGHPUT_LINE).alias("_tp"))
+    line, low, is_tp = F.col("line"), F.col("_low"), F.col("_tp")
     number = F.regexp_extract(line, _THROUGHPUT_NUMBER, 1)
-    return logs.select(
+
+    def has(*needles: str):
+        cond = None
+        for n in needles:
+            c = low.contains(n)
+            cond = c if cond is None else (cond | c)
+        return cond
+
+    return staged.select(
         "run", "line_no",
-        contains_ci(line, "error", "failed", "exception").alias("is_error"),
+        has("error", "failed", "exception").alias("is_error"),
         line.contains("completed (INSERT mode)").alias("is_insert"),
         line.contains("completed (COPY mode)").alias("is_copy"),
-        contains_ci(line, "snapshot too old").alias("is_snapshot"),
-        contains_ci(line, "serialization", "concurrent update").alias("is_serialization"),
-        line.rlike(r"(?is)connection.*(timeout|refused)").alias("is_connection"),
+        has("snapshot too old").alias("is_snapshot"),
+        has("serialization", "concurrent update").alias("is_serialization"),
+        low.rlike(r"(?s)connection.*(timeout|refused)").alias("is_connection"),
         F.when(is_tp, F.col("line_no")).alias("tp_line_no"),
         F.when(is_tp & (number != ""), number.cast("double")).alias("tp_value"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.functions.keys import key_bucket, md5_prefix_number
-from docshift.operators.encoding import copy_csv_line
+from docshift.operators.encoding import with_copy_csv_line
 from docshift.operators.mapping import col_of
 
 
@@ -34,17 +34,18 @@ def reconcile_counts(source: DataFrame, source_key: str, target: DataFrame, targ
                     .otherwise("SHORTFALL").alias("verdict"))
 
 
-def row_digest(df: DataFrame, columns: list[str]) -> Column:
-    """Order-independent digest of a row: md5 prefix of its CSV line over ``columns``."""
-    return md5_prefix_number(copy_csv_line(df, columns))
-
-
 def checksum_compare(source: DataFrame, target: DataFrame, key: str, columns: list[str],
                      buckets: int = 16) -> DataFrame:
-    """Per bucket: row counts and digest sums on both sides, and whether both agree."""
+    """Per bucket: row counts and digest sums on both sides, and whether both agree.
+
+    A row's digest is the md5 prefix of its CSV line over ``columns``, summed as
+    decimal(38,0), so neither row order nor partitioning changes a sum.
+    """
     def side(df: DataFrame, prefix: str) -> DataFrame:
-        return (df.select(key_bucket(col_of(key), buckets).alias("bucket"),
-                          row_digest(df, columns).alias("d"))
+        lines = with_copy_csv_line(df.withColumn("_bucket", key_bucket(col_of(key), buckets)),
+                                   columns, keep=["_bucket"])
+        return (lines.select(F.col("_bucket").alias("bucket"),
+                             md5_prefix_number(F.col("line")).alias("d"))
                 .groupBy("bucket")
                 .agg(F.count(F.lit(1)).alias(f"{prefix}_rows"),
                      F.sum("d").cast("decimal(38,0)").alias(f"{prefix}_sum")))
