@@ -91,14 +91,14 @@ def partition_durations(logs: DataFrame) -> DataFrame:
     'Error executing partition N:'.  The window runs per (run, N), a handful of lines.
     """
     line = F.col("line")
-    start_n = F.regexp_extract(line, _START, 1)
-    done_n = F.regexp_extract(line, _DONE, 1)
-    fail_n = F.regexp_extract(line, _FAILED, 1)
-    events = logs.select(
-        "run", "line_no", line_time(line).alias("ts"),
-        F.when(start_n != "", start_n.cast("int")).alias("start_n"),
-        F.when(done_n != "", done_n.cast("int")).alias("done_n"),
-        F.when(fail_n != "", fail_n.cast("int")).alias("fail_n"))
+    found = logs.select("run", "line_no", line_time(line).alias("ts"),
+                        F.regexp_extract(line, _START, 1).alias("_s"),
+                        F.regexp_extract(line, _DONE, 1).alias("_d"),
+                        F.regexp_extract(line, _FAILED, 1).alias("_f"))
+    events = found.select(
+        "run", "line_no", "ts",
+        *[F.when(F.col(c) != "", F.col(c).cast("int")).alias(name)
+          for c, name in (("_s", "start_n"), ("_d", "done_n"), ("_f", "fail_n"))])
     events = events.filter(F.col("start_n").isNotNull() | F.col("done_n").isNotNull()
                            | F.col("fail_n").isNotNull())
     starts = events.filter(F.col("start_n").isNotNull()).select(
