@@ -95,19 +95,14 @@ def partition_durations(logs: DataFrame) -> DataFrame:
                         F.regexp_extract(line, _START, 1).alias("_s"),
                         F.regexp_extract(line, _DONE, 1).alias("_d"),
                         F.regexp_extract(line, _FAILED, 1).alias("_f"))
-    events = found.select(
-        "run", "line_no", "ts",
-        *[F.when(F.col(c) != "", F.col(c).cast("int")).alias(name)
-          for c, name in (("_s", "start_n"), ("_d", "done_n"), ("_f", "fail_n"))])
-    events = events.filter(F.col("start_n").isNotNull() | F.col("done_n").isNotNull()
-                           | F.col("fail_n").isNotNull())
-    starts = events.filter(F.col("start_n").isNotNull()).select(
-        "run", F.col("start_n").alias("n"), "line_no", "ts", F.lit(None).cast("string").alias("outcome"))
-    ends = events.filter(F.col("done_n").isNotNull()).select(
-        "run", F.col("done_n").alias("n"), "line_no", "ts", F.lit("completed").alias("outcome")
-    ).unionByName(events.filter(F.col("fail_n").isNotNull()).select(
-        "run", F.col("fail_n").alias("n"), "line_no", "ts", F.lit("failed").alias("outcome")))
-    both = starts.unionByName(ends)
+    # one pass: each line yields its start and end events (usually none, at most three)
+    kinds = [("_s", None), ("_d", "completed"), ("_f", "failed")]
+    candidates = F.array(*[F.struct(F.when(F.col(c) != "", F.col(c).cast("int")).alias("n"),
+                                    F.lit(outcome).cast("string").alias("outcome"))
+                           for c, outcome in kinds])
+    both = (found.select("run", "line_no", "ts",
+                         F.explode(F.filter(candidates, lambda e: e["n"].isNotNull())).alias("e"))
+            .select("run", F.col("e.n").alias("n"), "line_no", "ts", F.col("e.outcome").alias("outcome")))
     w = (Window.partitionBy("run", "n").orderBy("line_no")
          .rowsBetween(1, Window.unboundedFollowing))
     nxt = F.min(F.when(F.col("outcome").isNotNull(),
