@@ -272,19 +272,23 @@ def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- encoding reports
 
 def render_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the transactions as load text by its type, NULL kept distinct."""
     return encoding.render_text(_docs(spark, folder))
 
 
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """createdAt and updatedAt as ISO-8601 UTC text with the fewest exact fraction digits."""
     docs = _docs(spark, folder).select("_id", "createdAt", "updatedAt")
     return encoding.normalize_timestamps(docs)
 
 
 def encode_binary(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary payloads as padded Base64 text without line breaks."""
     return encoding.encode_binary(_docs(spark, folder).select("_id", "payload"))
 
 
 def scrub_nul_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-level text column with U+0000 removed, which the target database rejects."""
     docs = _docs(spark, folder)
     return encoding.scrub_nul_columns(docs.select(*encoding.text_columns(docs)))
 
@@ -334,10 +338,12 @@ CONSTANTS = {"created_by": "LOADER", "migration_date": "2024-12-16",
 
 
 def flat_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat-mode renaming: each field renamed once by source name, others passed through in order."""
     return mapping.flat_rename(_docs(spark, folder), TRANSACTIONS_RENAMES)
 
 
 def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapped columns cast by target name; malformed values become NULL and the row stays."""
     renamed = mapping.flat_rename(_docs(spark, folder), TRANSACTIONS_RENAMES)
     cast = mapping.cast_columns(renamed, CAST_MAP)
     return cast.select("id", "order_total", "created_at", "customer_id", "note")
@@ -350,28 +356,34 @@ def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The document key with typed audit constants and one load timestamp for the run."""
     docs = _docs(spark, folder).select("_id")
     return mapping.constant_columns(docs, CONSTANTS, utc_now())
 
 
 def nested_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested array and object columns of the transactions as JSON text."""
     return mapping.nested_to_json(_docs(spark, folder).select("_id", "items", "shipping", "tags"))
 
 
 def flat_with_remainder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed flat columns for mapped fields, all other fields together in one JSON column."""
     spec = FlatSpec(renames=TRANSACTIONS_FLAT.renames, casts=TRANSACTIONS_FLAT.casts)
     return mapping.flat_with_remainder(_docs(spark, folder), spec)
 
 
 def scan_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole transactions export read with its declared schema, checked field by field."""
     return _docs(spark, folder)
 
 
 def source_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose status is exactly PAID, filtered at the scan."""
     return collection.source_filter(_docs(spark, folder), F.col("status") == "PAID")
 
 
 def source_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the key, customer and total, pruned at the scan."""
     return collection.source_project(_docs(spark, folder), ["_id", "customerId", "orderTotal"])
 
 
@@ -387,6 +399,7 @@ def range_partition(spark: SparkSession, folder: str, buckets: int = 16) -> Data
 
 
 def single_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in load partition 0: one unit for the ledger and for resumes."""
     return partitioning.single_partition(_docs(spark, folder).select("_id"))
 
 
@@ -407,43 +420,52 @@ def infer_document_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One text key per accepted export line, with the kind of key it came from."""
     return profiles.normalized_keys(_table(spark, folder, "profile_export"))
 
 
 def uuid_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted export keys in canonical UUID form where they are UUID-compatible."""
     return profiles.uuid_keys(_table(spark, folder, "profile_export"))
 
 
 def export_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: lines, rejected and repeated lines, and whether it arrived late."""
     return profiles.export_file_report(_table(spark, folder, "profile_export"))
 
 
 def field_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per top-level field and JSON type, to plan flat mappings for schema-less data."""
     return profiles.field_type_profile(_table(spark, folder, "profile_export"))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose different raw forms collapse to one text key and would overwrite each other."""
     return profiles.key_collisions(_table(spark, folder, "profile_export"))
 
 
 # ----------------------------------------------------------------- validation
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Source and target row counts per key range, with a MATCH / SURPLUS / SHORTFALL verdict."""
     return validate.reconcile_counts(_docs(spark, folder), "_id",
                                      _table(spark, folder, "target_txn"), "id")
 
 
 def checksum_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-independent row checksums of source and flat target per key range."""
     return validate.checksum_compare(_flat_source(spark, folder), _flat_target(spark, folder),
                                      "id", FLAT_COLUMNS)
 
 
 def sampled_row_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between source and target on a deterministic sample of 1,000 keys."""
     return validate.sampled_row_diff(_flat_source(spark, folder), _flat_target(spark, folder),
                                      "id", COMPARE_COLUMNS, 1000)
 
 
 def full_row_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key that is missing, extra or changed between source and target, with the columns."""
     return validate.row_diff(_flat_source(spark, folder), _flat_target(spark, folder),
                              "id", COMPARE_COLUMNS)
 
@@ -455,6 +477,7 @@ def key_sample(spark: SparkSession, folder: str, per_bucket: int = 100) -> DataF
 
 
 def resolve_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The conflict key of each table, tested on the data for repeated and null keys."""
     tables = [("txn_docs", _docs(spark, folder), ["_id"]),
               ("txn_delta", _table(spark, folder, "txn_delta"), ["_id"]),
               ("target_txn", _table(spark, folder, "target_txn"), ["id"])]
@@ -466,76 +489,92 @@ def resolve_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What a replace-mode load of the change batch would do to each key: insert, update, unchanged."""
     batch, kept = _kept_batch(spark, folder, "last")
     counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("batch_rows"))
     return merge.merge_actions(_flat_target(spark, folder), kept, ["id"], COMPARE_COLUMNS, counts)
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys repeated in the change batch: exact repeats versus competing versions."""
     return validate.duplicate_keys(_table(spark, folder, "txn_delta"), "_id",
                                    ["customerId", "orderTotal", "status", "createdAt", "updatedAt"],
                                    "exportedAt")
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Change rows that arrive after a newer version of the same document was exported."""
     return validate.late_changes(_table(spark, folder, "txn_delta"), "_id", "exportedAt",
                                  "updatedAt")
 
 
 def approx_distinct_keys_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows against a HyperLogLog estimate of distinct keys per key range."""
     return validate.approx_distinct_by_bucket(_table(spark, folder, "txn_delta"), "_id")
 
 
 # ----------------------------------------------------------------- ledger and logs
 
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run with its partitions counted by status."""
     return ledger_ops.run_state(_table(spark, folder, "ledger_runs"),
                                 _table(spark, folder, "ledger_parts"))
 
 
 def pending_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions a resume would retry: not started, still started or failed."""
     return ledger_ops.pending_partitions(_table(spark, folder, "ledger_parts"))
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run rows read, written and skipped, partitions, elapsed seconds and throughput."""
     return ledger_ops.load_metrics(_table(spark, folder, "ledger_runs"),
                                    _table(spark, folder, "ledger_parts"))
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The original run and resume depth of every run, following resume links."""
     return ledger_ops.run_history(_table(spark, folder, "ledger_runs"))
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the largest partition against the mean: hot key ranges to split."""
     return ledger_ops.partition_skew(_table(spark, folder, "ledger_parts"))
 
 
 def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashed runs that no later run resumed, with the work they left pending."""
     return ledger_ops.stuck_runs(_table(spark, folder, "ledger_runs"),
                                  _table(spark, folder, "ledger_parts"))
 
 
 def failures_by_error_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed partitions per target table and cause."""
     return ledger_ops.failures_by_error_class(_table(spark, folder, "ledger_parts"))
 
 
 def log_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: error classes, completions by mode, last throughput and a health verdict."""
     return log_ops.log_diagnostics(_table(spark, folder, "job_logs"))
 
 
 def partition_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each partition of each run took and how it ended, from the logs."""
     return log_ops.partition_durations(_table(spark, folder, "job_logs"))
 
 
 def slowest_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten slowest finished partitions per target table."""
     return log_ops.slowest_partitions(log_ops.partition_durations(_table(spark, folder, "job_logs")))
 
 
 def daily_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """ERROR log lines per day and cause across all runs."""
     return log_ops.daily_error_trend(_table(spark, folder, "job_logs"))
 
 
 def ledger_log_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ledger and the run logs agree on completed and failed partitions."""
     return log_ops.ledger_log_consistency(_table(spark, folder, "ledger_runs"),
                                           _table(spark, folder, "ledger_parts"),
                                           _table(spark, folder, "job_logs"))
