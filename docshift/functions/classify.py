@@ -31,16 +31,6 @@ def error_class(message: Column) -> Column:
     return F.when(message.isNull(), F.lit("other")).otherwise(expr)
 
 
-def contains_ci(text: Column, *needles: str) -> Column:
-    """Case-insensitive containment of any of ``needles``."""
-    lowered = F.lower(text)
-    cond = None
-    for n in needles:
-        c = F.instr(lowered, n.lower()) > 0
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 def line_time(line: Column) -> Column:
     """The leading 'yyyy-MM-dd HH:mm:ss' of a log line as a UTC instant; null on other lines."""
     stamp = F.regexp_extract(line, LOG_PREFIX, 1)

@@ -14,15 +14,6 @@ def objectid_token(key: Column) -> Column:
                   F.conv(F.substring(key, 1, 8), 16, 10).cast("long"))
 
 
-def objectid_prefix(key: Column) -> Column:
-    """The token of an ObjectId as its 8 lower-case hex digits, null for other keys.
-
-    Fixed-width lower-case hex compares like the number it spells, so token ranges become
-    cheap string comparisons on this value.
-    """
-    return F.when(key.rlike("^[0-9a-fA-F]{24}$"), F.lower(F.substring(key, 1, 8)))
-
-
 def token_hex(token: int) -> str:
     """A token bound as 8 lower-case hex digits (2^32 and above compare after every prefix)."""
     return format(token, "08x") if token < TOKEN_SPACE else "~"

@@ -51,11 +51,6 @@ def base64_text(b: Column) -> Column:
     return F.replace(F.base64(b), F.lit("\r\n"), F.lit(""))
 
 
-def decimal_text(c: Column, precision: int = 18, scale: int = 2) -> Column:
-    """Round half up to a fixed-scale decimal; null when the value does not fit."""
-    return c.try_cast(f"decimal({precision},{scale})")
-
-
 def csv_field(text: Column, delimiter: str = ",", quote: str = '"') -> Column:
     """Encode one text value as a bulk-load CSV field.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift.functions.deep import is_nested, json_text
-from docshift.functions.text import base64_text, csv_line, iso_utc_text, scrub_nul
+from docshift.functions.text import (base64_text, csv_line, epoch_millis_iso_text, iso_utc_text,
+                                     scrub_nul)
 from docshift.operators.mapping import col_of
 
 
@@ -41,12 +42,20 @@ def render_text(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def normalize_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Instants (all, or the named ones) as ISO-8601 UTC text; other columns pass through."""
+def normalize_timestamps(df: DataFrame, columns: list[str] | None = None,
+                         epoch_millis: list[str] | None = None) -> DataFrame:
+    """Instants (all, or the named ones) as ISO-8601 UTC text; other columns pass through.
+
+    ``epoch_millis`` names integer columns that hold epoch milliseconds, as documents often
+    store times; they are rendered the same way.
+    """
+    millis = set(epoch_millis or [])
     out = []
     for f in df.schema.fields:
         is_ts = isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))
-        if is_ts and (columns is None or f.name in columns):
+        if f.name in millis:
+            out.append(epoch_millis_iso_text(col_of(f.name)).alias(f.name))
+        elif is_ts and (columns is None or f.name in columns):
             out.append(value_text(col_of(f.name), f.dataType).alias(f.name))
         else:
             out.append(col_of(f.name))

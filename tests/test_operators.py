@@ -218,3 +218,20 @@ def test_scan_collection_names_missing_or_retyped_fields(spark, tmp_path):
     full.write.parquet(retyped)
     with pytest.raises(SpecError, match="orderTotal"):
         scan_collection(spark, retyped, schema=TRANSACTIONS_SCHEMA)
+
+
+def test_epoch_millis_render_like_instants(spark):
+    df = spark.createDataFrame([(1704067207120, dt.datetime(2024, 1, 1, 0, 0, 7, 120000, tzinfo=UTC))],
+                               "ms long, ts timestamp")
+    row = encoding.normalize_timestamps(df, epoch_millis=["ms"]).first()
+    assert row.ms == row.ts == "2024-01-01T00:00:07.120Z"
+
+
+def test_parse_constants_from_delimited_settings():
+    from docshift.spec import parse_constants
+
+    parsed = parse_constants("created_by, run_ref ,flag", "LOADER,42,true")
+    assert [(c.name, c.spark_type, c.value) for c in parsed] == [
+        ("created_by", "string", "LOADER"), ("run_ref", "bigint", 42), ("flag", "boolean", True)]
+    with pytest.raises(SpecError):
+        parse_constants("a,b", "1")
