@@ -257,16 +257,24 @@ def truncate_and_load(spark: SparkSession, folder: str, resuming: bool = False)
     return _read_back(spark, out, TARGET_COLUMNS)
 
 
-def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and row contents of source and flat target compared; the verdict as data."""
+def validate_migration(spark: SparkSession, folder: str,
+                       table_name: str = "transactions_flat") -> DataFrame:
+    """Counts and row contents of source and flat target compared; the verdict as data.
+
+    The one-row verdict is written with the run and recorded in its ledger as a validation
+    event; a mismatch is reported, never raised.
+    """
     run = new_run_folder(spark, "validate_migration")
     summary = validate.validation_summary(_flat_source(spark, folder),
                                           _flat_target(spark, folder), "id", COMPARE_COLUMNS)
-    out = os.path.join(run, "ledger", "validation")
-    write_parquet(summary.withColumn("run_id", F.lit(_run_id()).cast("long"))
-                  .withColumn("table_name", F.lit("transactions_flat")), out)
-    return _read_back(spark, out, ["source_rows", "target_rows", "missing", "extra", "changed",
-                                   "counts_match", "data_match"])
+    run_id = _run_id()
+    out = os.path.join(run, "validation")
+    write_parquet(summary.withColumn("run_id", F.lit(run_id).cast("long"))
+                  .withColumn("table_name", F.lit(table_name)), out)
+    verdict = spark.read.parquet(out)
+    _ledger(spark, run).record_validation(table_name, run_id, verdict.first().asDict())
+    return verdict.select("source_rows", "target_rows", "missing", "extra", "changed",
+                          "counts_match", "data_match")
 
 
 # ----------------------------------------------------------------- encoding reports
