@@ -120,16 +120,15 @@ def partition_durations(logs: DataFrame) -> DataFrame:
 def slowest_partitions(durations: DataFrame, top: int = 10) -> DataFrame:
     """Per target table, the ``top`` longest finished partitions, ranked.
 
-    Two-phase top-k: rank within each run first (small groups), then rank the survivors per
-    table, so a table with most of the runs never sorts all of its partitions in one task.
+    Spark plans the rank-and-filter as a window group limit: each task keeps its ``top``
+    rows per table before the shuffle, so a table with most of the runs is never sorted
+    whole in one task.
     """
     finished = (durations.filter(F.col("outcome") != "unfinished")
                 .filter(F.col("seconds").isNotNull())
                 .withColumn("table_name", run_table_name(F.col("run"))))
     order = [F.col("seconds").desc(), F.col("run"), F.col("partition_id"), F.col("started")]
-    per_run = (finished.withColumn("_r", F.row_number().over(
-        Window.partitionBy("table_name", "run").orderBy(*order))).filter(F.col("_r") <= top))
-    ranked = per_run.withColumn("rank", F.row_number().over(
+    ranked = finished.withColumn("rank", F.row_number().over(
         Window.partitionBy("table_name").orderBy(*order)))
     return ranked.filter(F.col("rank") <= top).select(
         "table_name", F.col("rank").cast("int").alias("rank"), "run", "partition_id", "seconds")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docshift.functions.keys import key_bucket, md5_prefix_number
+from docshift.functions.keys import key_bucket, key_text, md5_prefix_number
 from docshift.operators.encoding import with_copy_csv_line
 from docshift.operators.mapping import col_of
 
@@ -141,27 +141,22 @@ def sampled_row_diff(source: DataFrame, target: DataFrame, key: str, compare: li
     return row_diff(s, t, key, compare).select(key, "kind")
 
 
-def key_sample(df: DataFrame, key: list[str], per_bucket: int = 100, buckets: int = 16,
-               salt_buckets: int = 64) -> DataFrame:
+def key_sample(df: DataFrame, key: list[str], per_bucket: int = 100, buckets: int = 16) -> DataFrame:
     """Per token bucket, the ``per_bucket`` distinct keys with the smallest md5 of their key
     text ('a=1|b=NULL'), each with its number of rows.
 
-    Keys are counted with a grouped aggregate; the top-k runs in two phases (per bucket and
-    hash salt, then per bucket), so no task ranks a whole bucket.
+    Keys are counted with a grouped aggregate.  The rank-and-filter is planned by Spark as a
+    window group limit: each task keeps only its ``per_bucket`` best keys per bucket before
+    the shuffle, so no task ranks a whole bucket.
     """
-    from docshift.functions.keys import key_text
-
     text = key_text(key, [col_of(k) for k in key])
     counted = (df.select(text.alias("key_text"), key_bucket(col_of(key[0]), buckets).alias("bucket"))
                .groupBy("bucket", "key_text").agg(F.count(F.lit(1)).alias("occurrences"))
-               .withColumn("_h", F.md5("key_text"))
-               .withColumn("_salt", F.pmod(F.xxhash64("key_text"), F.lit(salt_buckets))))
-    first = counted.withColumn("_r", F.row_number().over(
-        Window.partitionBy("bucket", "_salt").orderBy("_h", "key_text"))).filter(F.col("_r") <= per_bucket)
-    final = first.withColumn("_r", F.row_number().over(
+               .withColumn("_h", F.md5("key_text")))
+    ranked = counted.withColumn("_r", F.row_number().over(
         Window.partitionBy("bucket").orderBy("_h", "key_text"))).filter(F.col("_r") <= per_bucket)
-    return final.select(F.col("bucket").cast("int").alias("bucket"), "key_text",
-                        F.col("occurrences").cast("long").alias("occurrences"))
+    return ranked.select(F.col("bucket").cast("int").alias("bucket"), "key_text",
+                         F.col("occurrences").cast("long").alias("occurrences"))
 
 
 def resolve_key_columns(columns: list[str], configured: list[str] | None = None,
