@@ -123,3 +123,9 @@ def test_replace_merge_shuffles_only_on_the_key(spark, sf_dir):
     for line in text.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "hashpartitioning(id" in line
+
+
+@pytest.mark.parametrize("name", ["key_sample", "slowest_partitions"])
+def test_top_k_reports_limit_before_the_shuffle(spark, sf_dir, name):
+    text = _plan(getattr(q, name)(spark, sf_dir))
+    assert "WindowGroupLimit" in text and "Partial" in text
