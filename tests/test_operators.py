@@ -235,3 +235,20 @@ def test_parse_constants_from_delimited_settings():
         ("created_by", "string", "LOADER"), ("run_ref", "bigint", 42), ("flag", "boolean", True)]
     with pytest.raises(SpecError):
         parse_constants("a,b", "1")
+
+
+def test_range_partition_laws(spark):
+    from docshift.sources import partitioning
+
+    # made-up keys, deliberately clustered: most share one prefix
+    keys = [f"6{i:023x}" for i in range(20000)] + [f"0{i:023x}" for i in range(500)] + ["zz", ""]
+    df = spark.createDataFrame([(k,) for k in keys], "_id string").repartition(5)
+    bounds = partitioning.sample_bounds(df, "_id", 16)
+    assert bounds == partitioning.sample_bounds(df.repartition(3), "_id", 16)
+    out = partitioning.range_partition(df, "_id", bounds)
+    rows = sorted((r["_id"], r.bucket) for r in out.collect())
+    assert [b for _, b in rows] == sorted(b for _, b in rows)   # ordered ranges
+    assert rows[0][1] == 0 and rows[-1][1] == 15                 # open first and last ranges
+    counts = [c for _, c in sorted(out.groupBy("bucket").count().collect())]
+    n = len(keys)
+    assert len(counts) == 16 and all(0.5 * n / 16 <= c <= 1.5 * n / 16 for c in counts)
