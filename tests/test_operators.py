@@ -252,3 +252,18 @@ def test_range_partition_laws(spark):
     counts = [c for _, c in sorted(out.groupBy("bucket").count().collect())]
     n = len(keys)
     assert len(counts) == 16 and all(0.5 * n / 16 <= c <= 1.5 * n / 16 for c in counts)
+
+
+def test_constant_columns_query(spark, sf_dir):
+    from docshift.plans import queries as q
+
+    df = q.constant_columns(spark, sf_dir)
+    assert df.columns == ["_id", "created_by", "migration_date", "run_ref", "code", "is_migrated",
+                          "weight", "big", "sci", "loaded_at"]
+    values = df.drop("_id").distinct().collect()
+    assert len(values) == 1
+    v = values[0]
+    assert (v.created_by, v.migration_date, v.run_ref, v.code, v.is_migrated, v.weight, v.big,
+            v.sci) == ("LOADER", "2024-12-16", 1702732800000, "007", True, -1.5,
+                       "99999999999999999999", "1e3")
+    assert df.count() == spark.read.parquet(f"{sf_dir}/txn_docs.parquet").count()
