@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import decontamination, imatch, language_id, mixing, perspectives, simhash, toxicity, url_filter
+from docshift.llm import decontamination, imatch, language_id, mixing, passages, perspectives, simhash, toxicity, url_filter
 from docshift.llm.sampling import labelled_sample
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -78,3 +78,10 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """I-Match fingerprints of every document and of an edited copy, and their likeness."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return imatch.compare_with_edits(spark, documents, imatch.build_lexicon(documents))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that occur twice."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return (passages.remove_repeats(spark, documents)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
