@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import decontamination, imatch, language_id, mixing, passages, perspectives, simhash, toxicity, url_filter
+from docshift.llm import decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash, toxicity, url_filter
 from docshift.llm.sampling import labelled_sample
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -85,3 +85,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return (passages.remove_repeats(spark, documents)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, learned outside the held-out fifth."""
+    documents = _table(spark, folder, "documents")
+    return maxent_lm.score_documents(spark, documents.select("doc_id", "text", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out")))
