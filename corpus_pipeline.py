@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 400 bytes and more that occur twice."""
     cut = passages.remove_repeats(spark, docs, as_text=True)
-    text = F.when(F.col("text").isNotNull(), F.col("kept"))
-    return cut.withColumns({"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars"))}).select(*docs.columns)
+    length = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("n_chars"))
+    return cut.withColumns({"text": F.col("kept"), "n_chars": length}).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def build_lexicon(documents: DataFrame, lowest_idf: float = 2.3, highest_idf: fl
     total = documents.count()
     frequency = documents.select("text").mapInArrow(count, "term long, n int").groupBy("term").agg(F.sum("n").alias("n"))
     within = frequency.where(F.col("n").between(float(total * np.exp(-highest_idf)), float(total * np.exp(-lowest_idf))))
-    return np.sort(within.select("term").toPandas()["term"].to_numpy(np.int64)).view(np.uint64)
+    return np.sort(within.select("term").toArrow().to_pandas()["term"].to_numpy(np.int64)).view(np.uint64)
 
 
 def fingerprints(texts: pa.Array, lexicon: Lookup, rolling: RollingHash) -> np.ndarray:

@@ -71,7 +71,7 @@ def train(examples: DataFrame, sequences_per_language: int = 20_000, clearly_rar
 
     counts = (examples.where("lang is not null").select("lang", "text").mapInArrow(count, "lang string, code long, n long")
               .where(F.col("code") != int(_BLANK)).groupBy("lang", "code").agg(F.sum("n").alias("n")))
-    rows = counts.toPandas()  # bounded by the sample
+    rows = counts.toArrow().to_pandas()  # bounded by the sample
     rows["rate"] = rows["n"] / rows.groupby("lang")["n"].transform("sum")
     rows = rows[rows["rate"] >= clearly_rarer * rows.groupby("code")["rate"].transform("max")]
     rows = rows.sort_values(["lang", "n", "code"], ascending=[True, False, True]).groupby("lang").head(sequences_per_language)

@@ -22,7 +22,7 @@ from docshift.llm.text_arrays import LOWER, NOT_SPACE, Lookup, RollingHash, mix,
 
 _STEP = 16  # classes are numbered 16 * first step + second step
 _BUCKETS = 1 << 12
-_BATCH = 1 << 14
+_BATCH = 1 << 15
 END = np.uint64(0x5851F42D4C957F2D)  # the hash of the end of a text
 
 
@@ -72,15 +72,13 @@ class ClassModel:
 
     def parts(self, features: np.ndarray, outer_class: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(weights, their rows, probabilities) of either step."""
-        with np.errstate(divide="ignore"):
-            log_share = np.log(np.maximum(self.share, 1e-12)).astype(np.float32).reshape(_STEP, _STEP)
-            log_outer = np.log(np.maximum(self.share.reshape(_STEP, _STEP).sum(axis=1), 1e-12)).astype(np.float32)
+        shares = np.maximum(self.share, 1e-12).reshape(_STEP, _STEP)
+        log_outer, log_share = np.log(shares.sum(axis=1)).astype(np.float32), np.log(shares).astype(np.float32)
         for weights, rows, prior in ((self.outer, features, log_outer),
-                                     (self.inner, features * _STEP + outer_class, log_share[outer_class])):
-            scores = reduce(np.add, (weights[r] for r in rows), prior)
-            scores -= scores.max(axis=1, keepdims=True)
-            np.exp(scores, out=scores)
-            scores /= scores.sum(axis=1, keepdims=True)
+                                     (self.inner, features * _STEP + outer_class, np.take(log_share, outer_class, axis=0))):
+            scores = reduce(np.add, (np.take(weights, r, axis=0) for r in rows), prior)
+            np.exp(np.minimum(scores, 60, out=scores), out=scores)
+            scores /= (scores @ np.ones(_STEP, np.float32))[:, None]
             yield weights, rows, scores
 
     def gain(self, found: Tokens) -> np.ndarray:
@@ -89,9 +87,10 @@ class ClassModel:
         for at in range(0, len(out), _BATCH):
             some = slice(at, at + _BATCH)
             outer, inner = np.divmod(found.classes[some], _STEP)
-            each = np.arange(len(outer))
+            each = np.arange(len(outer)) * _STEP
             (_, _, p), (_, _, q) = self.parts(found.features[:, some], outer)
-            out[some] = np.log10(p[each, outer].astype(float) * q[each, inner]) - np.log10(self.share[found.classes[some]])
+            chance = np.maximum(p.ravel()[each + outer].astype(float) * q.ravel()[each + inner], 1e-30)
+            out[some] = np.log10(chance / np.take(self.share, found.classes[some]))
         return out
 
     def learn(self, found: Tokens, squares: list[np.ndarray], rate: float) -> None:
@@ -100,14 +99,12 @@ class ClassModel:
             some = slice(at, at + _BATCH)
             steps = np.divmod(found.classes[some], _STEP)
             for (weights, rows, p), square, right in zip(self.parts(found.features[:, some], steps[0]), squares, steps, strict=True):
-                p[np.arange(len(right)), right] -= 1
-                flat = rows.ravel()
-                order = np.argsort(flat, kind="stable")
-                begins = np.flatnonzero(np.r_[True, np.diff(flat[order]) != 0])
-                row = flat[order[begins]]
-                gradient = np.add.reduceat(p[order % len(right)], begins, axis=0)
-                square[row] += gradient ** 2
-                weights[row] -= rate * gradient / np.sqrt(square[row])
+                p.ravel()[np.arange(len(right)) * _STEP + right] -= 1
+                wrong = p.ravel().astype(float)
+                gradient = sum(np.bincount((r[:, None] * _STEP + np.arange(_STEP)).ravel(), wrong, weights.size) for r in rows)
+                gradient = gradient.astype(np.float32).reshape(weights.shape)
+                square += gradient * gradient
+                weights -= rate * gradient / np.sqrt(square)
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
@@ -125,7 +122,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
             .groupBy("token", "class").agg(F.sum("n").alias("n")))
 
 
-def train(documents: DataFrame, share: np.ndarray, rounds: int = 2, rate: float = 0.1) -> ClassModel:
+def train(documents: DataFrame, share: np.ndarray, rounds: int = 2, rate: float = 0.2) -> ClassModel:
     """One pass over all ``documents`` (text) in ``rounds`` parts, with averaged weights after each."""
     model = ClassModel.untrained(share)
     context = documents.sparkSession.sparkContext
@@ -183,7 +180,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, max_common: int =
         share[row["class"]] = row["n"]
     share = np.maximum(share, 1e-9) / max(share.sum(), 1e-9)
     model = train(training, share)
-    common = vocabulary.where(F.col("n") >= common_from).select("token", "n").toPandas()
+    common = vocabulary.where(F.col("n") >= common_from).select("token", "n").toArrow().to_pandas()
     keys = common["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     sent = spark.sparkContext.broadcast((model.outer, model.inner, keys[order], np.log10((common["n"].to_numpy(float)[order] + 0.5) / norm)))

@@ -92,7 +92,7 @@ def train(examples: DataFrame, shard_rows: int = 5_000, epochs: int = 8, alpha:
     shards = max(1, round(examples.count() / shard_rows))
     rows = (examples.select("text", F.col("label").cast("double").alias("label"))
             .repartition(shards, F.xxhash64("text")).mapInArrow(fit, "feature long, weight double")
-            .groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toPandas())
+            .groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().to_pandas())
     features = rows["feature"].to_numpy(np.int64).view(np.uint64)
     weights = rows["weight"].to_numpy(float)[np.argsort(features)]
     features = np.sort(features)
