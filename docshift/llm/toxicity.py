@@ -73,25 +73,22 @@ def train(examples: DataFrame, shard_rows: int = 5_000, epochs: int = 8, alpha:
     Rows without a label are left out and a null text is an empty one.  Without examples every
     score is 0.5.
     """
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, texts, labels = RollingHash(), [], []
-        for batch in batches:
-            labels.append(batch.column("label").to_numpy(zero_copy_only=False))
-            for start, end, data, offsets in slices(batch.column("text")):
-                found = list(_features(split_words(data, offsets, ALPHANUMERIC, rolling)))
-                text, feature = (np.concatenate(x) for x in zip(*found, strict=True))
-                feature = feature[np.argsort(text, kind="stable")]
-                for own in np.split(feature, np.cumsum(np.bincount(text, minlength=end - start))[:-1]):
-                    texts.append(np.unique(own))
-        if texts:
-            features, weights = _train_shard(texts, np.concatenate(labels), epochs, alpha, beta, l1, l2)
-            yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(weights)],
-                                             ["feature", "weight"])
+    def fit(shard: pa.Table) -> pa.Table:
+        rolling, texts = RollingHash(), []
+        for start, end, data, offsets in slices(shard.column("text")):
+            found = list(_features(split_words(data, offsets, ALPHANUMERIC, rolling)))
+            text, feature = (np.concatenate(x) for x in zip(*found, strict=True))
+            feature = feature[np.argsort(text, kind="stable")]
+            for own in np.split(feature, np.cumsum(np.bincount(text, minlength=end - start))[:-1]):
+                texts.append(np.unique(own))
+        features, weights = _train_shard(texts, shard.column("label").to_numpy(), epochs, alpha, beta, l1, l2)
+        return pa.table({"feature": features.view(np.int64), "weight": weights})
 
     examples = examples.where("label is not null")
     shards = max(1, round(examples.count() / shard_rows))
-    rows = (examples.select("text", F.col("label").cast("double").alias("label"))
-            .repartition(shards, F.xxhash64("text")).mapInArrow(fit, "feature long, weight double")
+    rows = (examples.select("text", F.col("label").cast("double").alias("label"),
+                            F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"))
+            .groupBy("shard").applyInArrow(fit, "feature long, weight double")
             .groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().to_pandas())
     features = rows["feature"].to_numpy(np.int64).view(np.uint64)
     weights = rows["weight"].to_numpy(float)[np.argsort(features)]

@@ -201,9 +201,10 @@ def test_repeated_passages(spark, docs, texts, crowd, monkeypatch):
         for i in range(len(d) - length + 1):
             gone[i:i + length] |= seen[d[i:i + length]] > 1
         kept = bytes(b for b, g in zip(d, gone, strict=False) if not g)
-        expected[doc_id, len(d), int(gone.sum()), hashlib.sha256(kept).hexdigest()] += 1
+        runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        expected[doc_id, len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()] += 1
     rows = passages.remove_repeats(spark, docs, length).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in rows) == expected
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows) == expected
 
 
 def test_toxic_words_are_learned(spark):
