@@ -35,4 +35,4 @@ def line_time(line: Column) -> Column:
     """The leading 'yyyy-MM-dd HH:mm:ss' of a log line as a UTC instant; null on other lines."""
     stamp = F.substring(line, 1, 19)
     return F.when(line.rlike(LOG_PREFIX),
-                  F.to_timestamp(F.concat(stamp, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"))
+                  F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))

@@ -44,3 +44,32 @@ def key_text(columns: list[str], values: list[Column]) -> Column:
     parts = [F.concat(F.lit(f"{name}="), F.coalesce(v.cast("string"), F.lit("NULL")))
              for name, v in zip(columns, values)]
     return F.concat_ws("|", *parts)
+
+
+def in_range(text: Column, ranges: list[tuple[str | None, str | None]]) -> Column:
+    """Whether a text lies in one of the [lower, upper) ranges, ordered; touching ranges are joined.
+
+    A missing bound is open, and plain comparisons reach the Parquet scan.
+    """
+    joined: list[tuple[str | None, str | None]] = []
+    for lower, upper in ranges:
+        if joined and joined[-1][1] is not None and joined[-1][1] == lower:
+            joined[-1] = (joined[-1][0], upper)
+        else:
+            joined.append((lower, upper))
+    found = F.lit(False)
+    for lower, upper in joined:
+        above = F.lit(True) if lower is None else text >= F.lit(lower)
+        found = found | (above if upper is None else above & (text < F.lit(upper)))
+    return found
+
+
+def range_number(text: Column, ranges: list[tuple[str | None, int]]) -> Column:
+    """The number of the last of the ordered (lower bound, number) ranges that begins at or before a text.
+
+    The comparisons form a balanced tree, so thousands of ranges take a dozen comparisons a row.
+    """
+    if len(ranges) == 1:
+        return F.lit(ranges[0][1])
+    middle = len(ranges) // 2
+    return F.when(text < F.lit(ranges[middle][0]), range_number(text, ranges[:middle])).otherwise(range_number(text, ranges[middle:]))

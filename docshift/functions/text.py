@@ -37,8 +37,12 @@ def iso_utc_text(ts: Column) -> Column:
 
     2024-01-01T00:00:00Z, 2024-01-01T00:00:07.120Z, 2024-01-01T00:00:07.123456Z.
     """
-    full = F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.concat(F.regexp_replace(full, r"(\.000000|000)$", ""), F.lit("Z"))
+    # the cast keeps the wall clock; date_format would take it through the session's time zone
+    whole = F.split_part(utc_wall_clock(ts).cast("string"), F.lit("."), F.lit(1))
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = (F.when(micros == 0, "").when(micros % 1000 == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
+                .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))))
+    return F.concat(F.replace(whole, F.lit(" "), F.lit("T")), fraction, F.lit("Z"))
 
 
 def epoch_millis_iso_text(millis: Column) -> Column:

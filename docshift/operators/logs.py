@@ -137,7 +137,7 @@ def slowest_partitions(durations: DataFrame, top: int = 10) -> DataFrame:
 def daily_error_trend(logs: DataFrame) -> DataFrame:
     """ERROR lines per day and error class, with the number of runs they came from."""
     errors = logs.filter(F.col("line").rlike(ERROR_LINE_PREFIX))
-    return (errors.select(F.to_date(F.substring("line", 1, 10)).alias("day"),
+    return (errors.select(F.try_to_timestamp(F.substring("line", 1, 10), F.lit("yyyy-MM-dd")).cast("date").alias("day"),
                           error_class(F.col("line")).alias("error_class"), "run")
             .groupBy("day", "error_class")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("run").alias("runs")))

@@ -67,10 +67,10 @@ def key_conflicts(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFr
 class ConflictError(RuntimeError):
     """A checked append found keys that already exist or repeat."""
 
-    def __init__(self, conflicts: int, sample: list):
-        super().__init__(f"append refused: {conflicts} conflicting keys, e.g. {sample}")
+    def __init__(self, conflicts: int, path: str):
+        super().__init__(f"append refused: {conflicts} conflicting keys, listed in {path}")
         self.conflicts = conflicts
-        self.sample = sample
+        self.path = path
 
 
 def append_rows(target: DataFrame, batch: DataFrame, origin_col: str | None = "origin") -> DataFrame:

@@ -194,12 +194,10 @@ def duplicate_keys(df: DataFrame, key: str, value_columns: list[str], time_col:
 
     Distinct whole rows and distinct versions are counted over structs, so nulls compare equal.
     """
-    whole = F.struct(*[col_of(c) for c in df.columns])
-    version = F.struct(*[col_of(c) for c in value_columns])
-    agg = df.groupBy(col_of(key).alias(key)).agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.countDistinct(whole).alias("_distinct_rows"),
-        F.countDistinct(version).alias("versions"),
+    different = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    agg = different.groupBy(col_of(key).alias(key)).agg(
+        F.sum("_copies").alias("occurrences"), F.count(F.lit(1)).alias("_distinct_rows"),
+        F.countDistinct(F.struct(*[col_of(c) for c in value_columns])).alias("versions"),
         F.min(col_of(time_col)).alias("first_exported"),
         F.max(col_of(time_col)).alias("last_exported"))
     return agg.filter(F.col("occurrences") > 1).select(

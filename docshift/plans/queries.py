@@ -10,7 +10,6 @@ and return what they read back from it.
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from docshift.operators import encoding, ledger as ledger_ops, logs as log_ops, mapping
 from docshift.operators import merge, profiles, validate
-from docshift.plans import jobs
+from docshift.plans import jobs, table_loads
 from docshift.plans.ledger_store import RunLedger
 from docshift.plans.sinks import write_parquet, write_text_lines
 from docshift.session import new_run_folder, path_exists
@@ -67,10 +66,6 @@ def _ledger(spark: SparkSession, run_folder: str) -> RunLedger:
     return RunLedger(spark, os.path.join(run_folder, "ledger"))
 
 
-def _run_id() -> int:
-    return int(datetime.now(timezone.utc).timestamp())
-
-
 # ----------------------------------------------------------------- whole jobs
 
 def migrate_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +74,9 @@ def migrate_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
     source = _docs(spark, folder)
     rows = mapping.flat_map(source, TRANSACTIONS_FLAT, utc_now())
     target = os.path.join(run, "target")
-    jobs.migrate_table(spark, rows, "id", target, _ledger(spark, run), "transactions_flat",
-                       _run_id(), rejects_path=os.path.join(run, "rejects"))
-    return _read_back(spark, target, TARGET_COLUMNS)
+    table_loads.load_table(spark, rows, "id", target, _ledger(spark, run), "transactions_flat",
+                           rejects_path=os.path.join(run, "rejects"))
+    return table_loads.read_table(spark, target, _ledger(spark, run), "transactions_flat", rows.schema).select(*TARGET_COLUMNS)
 
 
 def migrate_paid_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +87,9 @@ def migrate_paid_transactions(spark: SparkSession, folder: str) -> DataFrame:
         ["_id", "customerId", "orderTotal"])
     rows = mapping.flat_map(source, TRANSACTIONS_PAID, utc_now())
     target = os.path.join(run, "target")
-    jobs.migrate_table(spark, rows, "id", target, _ledger(spark, run), "transactions_paid",
-                       _run_id(), rejects_path=os.path.join(run, "rejects"))
-    return _read_back(spark, target, ["id", "customer_id", "order_total"])
+    table_loads.load_table(spark, rows, "id", target, _ledger(spark, run), "transactions_paid",
+                           rejects_path=os.path.join(run, "rejects"))
+    return table_loads.read_table(spark, target, _ledger(spark, run), "transactions_paid", rows.schema).select(["id", "customer_id", "order_total"])
 
 
 def migrate_transactions_jsonb(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +97,9 @@ def migrate_transactions_jsonb(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "migrate_transactions_jsonb")
     rows = mapping.to_document_table(_docs(spark, folder), key="_id")
     target = os.path.join(run, "target")
-    jobs.migrate_table(spark, rows, "id", target, _ledger(spark, run), "transactions_doc",
-                       _run_id(), rejects_path=os.path.join(run, "rejects"))
-    return _read_back(spark, target, ["id", "doc"])
+    table_loads.load_table(spark, rows, "id", target, _ledger(spark, run), "transactions_doc",
+                           rejects_path=os.path.join(run, "rejects"))
+    return table_loads.read_table(spark, target, _ledger(spark, run), "transactions_doc", rows.schema).select(["id", "doc"])
 
 
 def migrate_profiles_as_is(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +120,7 @@ def migrate_profiles_as_is(spark: SparkSession, folder: str) -> DataFrame:
     accepted = lines.filter(F.col("outcome") == "accepted")
     rows = profiles.latest_per_key(accepted, SOURCE_SYSTEM)
     target = os.path.join(run, "target")
-    report = jobs.migrate_table(spark, rows, "id", target, _ledger(spark, run), "profiles_doc",
-                                _run_id())
+    report = table_loads.load_table(spark, rows, "id", target, _ledger(spark, run), "profiles_doc", commits=1, keys=accepted)
     counts = {r.outcome: r["n"] for r in
               lines.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     read, rejected = sum(counts.values()), counts.get("rejected", 0)
@@ -134,7 +128,7 @@ def migrate_profiles_as_is(spark: SparkSession, folder: str) -> DataFrame:
         [(read, report.rows_written, rejected, read - rejected - report.rows_written)],
         "lines_read long, written long, rejected long, superseded long")
     write_parquet(summary, os.path.join(run, "report"))
-    return _read_back(spark, target, ["id", "doc", "source_system"])
+    return table_loads.read_table(spark, target, _ledger(spark, run), "profiles_doc", rows.schema).select(["id", "doc", "source_system"])
 
 
 def _resume_choice(runs: DataFrame, table_name: str) -> tuple[int, int]:
@@ -229,32 +223,32 @@ def append_delta_with_conflict_check(spark: SparkSession, folder: str,
                                      check: bool = False) -> DataFrame:
     """Plain append of the change batch; the optional key check refuses conflicting loads.
 
-    The check always runs and its conflicting ids are written with the run; with
-    ``check=True`` a non-empty result raises ``ConflictError`` before anything is appended.
+    With ``check=True`` the ids that exist or repeat are written with the run, and any of them
+    refuses the load before anything is appended.  The batch joins the table's files; the rows that
+    are there stay untouched.
     """
     run = new_run_folder(spark, "append_delta_with_conflict_check")
     batch = _flat_with_export_time(_table(spark, folder, "txn_delta")).select(*TARGET_COLUMNS)
     target = _target_with_audit(spark, folder)
-    conflicts = merge.key_conflicts(target, batch, ["id"])
-    conflicts_path = os.path.join(run, "conflicts")
-    write_parquet(conflicts, conflicts_path)
-    found = spark.read.parquet(conflicts_path)
-    if check and found.limit(1).count() > 0:
-        raise merge.ConflictError(found.count(), [r.id for r in found.limit(10).collect()])
-    out = os.path.join(run, "target")
-    write_parquet(merge.append_rows(target, batch), out)
-    return _read_back(spark, out, TARGET_COLUMNS + ["origin"])
-
-
-def truncate_and_load(spark: SparkSession, folder: str, resuming: bool = False) -> DataFrame:
-    """Empty the target, then load the deduplicated change batch; refused on a resume."""
-    if resuming:
-        raise jobs.LedgerError("refusing to empty the target while resuming an earlier run")
+    if check:
+        path = os.path.join(run, "conflicts")
+        write_parquet(merge.key_conflicts(target, batch, ["id"]), path)
+        conflicts = spark.read.parquet(path).count()
+        if conflicts:
+            raise merge.ConflictError(conflicts, path)
+    out = os.path.join(run, "appended")
+    write_parquet(batch, out)
+    return merge.append_rows(target, spark.read.parquet(out)).select(*TARGET_COLUMNS, "origin")
+
+
+def truncate_and_load(spark: SparkSession, folder: str, ledger: RunLedger | None = None) -> DataFrame:
+    """Empty the target, then load the deduplicated change batch; refused while a run is to be resumed."""
     run = new_run_folder(spark, "truncate_and_load")
-    _, kept = _kept_batch(spark, folder, "last")
-    out = os.path.join(run, "target")  # a new, empty table version: the emptied target
-    write_parquet(kept.select(*TARGET_COLUMNS), out)
-    return _read_back(spark, out, TARGET_COLUMNS)
+    ledger = ledger or _ledger(spark, run)
+    batch, kept = _kept_batch(spark, folder, "last")
+    rows, target = kept.select(*TARGET_COLUMNS), os.path.join(run, "target")
+    table_loads.load_table(spark, rows, "id", target, ledger, "transactions_flat", commits=1, keys=batch)
+    return table_loads.read_table(spark, target, ledger, "transactions_flat", rows.schema).select(*TARGET_COLUMNS)
 
 
 def validate_migration(spark: SparkSession, folder: str,
@@ -267,7 +261,9 @@ def validate_migration(spark: SparkSession, folder: str,
     run = new_run_folder(spark, "validate_migration")
     summary = validate.validation_summary(_flat_source(spark, folder),
                                           _flat_target(spark, folder), "id", COMPARE_COLUMNS)
-    run_id = _run_id()
+    loaded = (_table(spark, folder, "ledger_runs").filter((F.col("table_name") == table_name) & (F.col("status") == "ENDED"))
+              .agg(F.max("run_id")).first()[0])
+    run_id = loaded or 0  # the run that loaded the target
     out = os.path.join(run, "validation")
     write_parquet(summary.withColumn("run_id", F.lit(run_id).cast("long"))
                   .withColumn("table_name", F.lit(table_name)), out)

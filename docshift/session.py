@@ -53,7 +53,7 @@ def build_session(master: str | None = None, app_name: str = "docshift",
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` when set, else a new temp folder.
 
-    The fallback is only meant for local runs; a cluster should always name a shared folder.
+    The fallback is only for local runs; on a cluster, a missing setting is an error.
     """
     cached = spark.conf.get(_WORKSPACE_KEY, None)
     if cached:
@@ -64,6 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
         if current:
             base = current
     if not base:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="docshift-")
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")

@@ -17,8 +17,9 @@ from docshift.functions.jsonkeys import trim_ws
 
 
 def _struct_ddl(variant_schema: str) -> str:
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<")
-    return re.sub(r"\b(VOID|VARIANT)\b", "STRING", ddl)
+    """The schema as a STRUCT type; field names stay as they are."""
+    types = {"OBJECT<": "STRUCT<", "VOID": "STRING", "VARIANT": "STRING"}
+    return re.sub(r"`(?:[^`]|``)*`|OBJECT<|\b(?:VOID|VARIANT)\b(?!:)", lambda m: types.get(m[0], m[0]), variant_schema)
 
 
 def infer_document_schema(df: DataFrame, line_col: str = "line") -> str | None:

@@ -55,8 +55,8 @@ class StreamRun:
     table: ChangeLogTable
 
 
-def _maybe_compact(table: ChangeLogTable, batch_id: int, every: int) -> None:
-    """Fold the change sets into a new base after every ``every`` micro-batches."""
+def _maybe_compact(table: ChangeLogTable, batch_id: int, every: int | None) -> None:
+    """Fold the change sets into a new base after every ``every`` micro-batches; by default another job does."""
     if every and (batch_id + 1) % every == 0:
         table.compact()
 
@@ -71,7 +71,7 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 
 def stream_profile_exports(spark: SparkSession, landing: str, target: str, checkpoint: str,
                            source_system: str, files_per_trigger: int = 100,
-                           available_now: bool = True, compact_every: int = 50) -> StreamRun:
+                           available_now: bool = True, compact_every: int | None = None) -> StreamRun:
     """Continuous as-is load: per key the last accepted line by (exported_at, file, line_no).
 
     Two queries over the landing folder, each with its own checkpoint: rejected lines go to
@@ -103,7 +103,7 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
 def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         base: DataFrame, spec: FlatSpec, load_time: datetime,
                         files_per_trigger: int = 100, available_now: bool = True,
-                        compact_every: int = 50) -> StreamRun:
+                        compact_every: int | None = None) -> StreamRun:
     """Replace-mode upsert of a change stream into a copy of the flat target.
 
     Per id the row with the latest exportedAt wins (ties: greatest order_total, then status,
@@ -131,7 +131,7 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
 
 def stream_log_diagnostics(spark: SparkSession, landing: str, target: str, checkpoint: str,
                            files_per_trigger: int = 100, available_now: bool = True,
-                           compact_every: int = 50) -> StreamRun:
+                           compact_every: int | None = None) -> StreamRun:
     """Per-run log diagnostics kept current as log lines arrive.
 
     Each line arrives once (the checkpoint keeps a restart from reading a file again); the

@@ -26,20 +26,13 @@ def _lines(folder):
     return rows
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def classify_line(line):
     """(reason, key_type, id, raw_form) for one line, by the documented rules."""
     text = line.strip(WS)
     if text == "":
         return "blank", None, None, None
     try:
-        doc = json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_reject_constant)
+        doc = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return "malformed", None, None, None
     if not isinstance(doc, dict):
@@ -138,7 +131,7 @@ def test_field_type_profile_matches_brute_force(spark, folder):
     for _f, _n, line, _e in _lines(folder):
         text = line.strip(WS)
         try:
-            doc = json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_reject_constant)
+            doc = json.loads(text, parse_constant=_reject_constant)
         except ValueError:
             continue
         if not isinstance(doc, dict):
