@@ -1,12 +1,11 @@
 """Streaming jobs: as-is profile loads, replace-mode delta upserts and live log diagnostics.
 
 Each job reads a folder where Parquet files land (one file per arriving export, change batch
-or log chunk), keeps its per-key winner in Spark's state store through a streaming
-aggregation, and writes the changed keys of each micro-batch to a change-log target in
+or log chunk) and writes the changed keys of each micro-batch to a change-log target in
 ``foreachBatch`` (see ``docshift.streaming.versioned``).
-The aggregations are ``max`` over ordering structs and counts, which are mergeable, so the
-result does not depend on how rows are split into micro-batches, and per-key state scales
-out with the shuffle partitions of the stateful operator.
+Loads keep no state: each micro-batch stores its winner per key with the columns that order it,
+and readers take the greatest, so the result does not depend on how rows are split into
+micro-batches.  Only the diagnostics keep counters per run in Spark's state store.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from docshift.functions.jsonkeys import parse_lines
 from docshift.operators import logs as log_ops
 from docshift.operators.mapping import flat_map
 from docshift.spec import FlatSpec
-from docshift.streaming.versioned import ChangeLogTable
+from docshift.streaming.versioned import ORDER, ChangeLogTable
 
 PROFILE_EXPORT_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -75,8 +74,8 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
     """Continuous as-is load: per key the last accepted line by (exported_at, file, line_no).
 
     Two queries over the landing folder, each with its own checkpoint: rejected lines go to
-    a Parquet quarantine through the exactly-once file sink, and accepted lines feed a
-    streaming ``max`` per key whose changed winners are upserted into the target.
+    a Parquet quarantine through the exactly-once file sink, and the last accepted line per key
+    of each micro-batch is upserted into the target.
     """
     lines = _source(spark, landing, PROFILE_EXPORT_SCHEMA, files_per_trigger)
     parsed = parse_lines(lines).select("file", "line_no", "line", "exported_at", "reason", "id")
@@ -85,17 +84,16 @@ def stream_profile_exports(spark: SparkSession, landing: str, target: str, check
                   .writeStream.format("parquet").outputMode("append")
                   .option("path", os.path.join(target, "quarantine"))
                   .option("checkpointLocation", os.path.join(checkpoint, "quarantine")))
-    winners = (parsed.filter(F.col("reason").isNull()).groupBy("id")
-               .agg(F.max(F.struct("exported_at", "file", "line_no", "line")).alias("w"))
-               .select("id", F.col("w.line").alias("doc"),
-                       F.lit(source_system).alias("source_system")))
+    accepted = parsed.filter(F.col("reason").isNull())
     table = ChangeLogTable(spark, os.path.join(target, "table"), ["id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        winners = batch.groupBy("id").agg(F.max(F.struct("exported_at", "file", "line_no", "line")).alias("w"))
+        table.upsert(winners.select("id", F.col("w.line").alias("doc"), F.lit(source_system).alias("source_system"),
+                                    F.struct("w.exported_at", "w.file", "w.line_no").alias(ORDER)), batch_id)
         _maybe_compact(table, batch_id, compact_every)
 
-    loads = (winners.writeStream.outputMode("update").foreachBatch(sink)
+    loads = (accepted.writeStream.foreachBatch(sink)
              .option("checkpointLocation", os.path.join(checkpoint, "table")))
     return StreamRun([_run(quarantine, available_now), _run(loads, available_now)], table)
 
@@ -107,24 +105,21 @@ def stream_delta_upsert(spark: SparkSession, landing: str, target: str, checkpoi
     """Replace-mode upsert of a change stream into a copy of the flat target.
 
     Per id the row with the latest exportedAt wins (ties: greatest order_total, then status,
-    nulls lowest) over the whole stream, kept in the streaming aggregation's state; each
-    micro-batch upserts the ids whose winner changed.
+    nulls lowest) over the whole stream; each micro-batch upserts its own winners.
     """
     delta = _source(spark, landing, TXN_DELTA_SCHEMA, files_per_trigger)
     rows = flat_map(delta, FlatSpec(renames=dict(spec.renames, exportedAt="exportedAt"),
                                     casts=spec.casts, constants=spec.constants), load_time)
     columns = spec.output_columns()
     rest = [c for c in columns if c not in ("id", "order_total", "status")]
-    winners = rows.groupBy("id").agg(F.max(F.struct(
-        "exportedAt", "order_total", "status", *rest)).alias("w"))
-    updates = winners.select("id", *[F.col(f"w.{c}").alias(c) for c in columns if c != "id"])
     table = ChangeLogTable(spark, os.path.join(target, "table"), ["id"], base=base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*columns), batch_id)
+        winners = batch.groupBy("id").agg(F.max(F.struct("exportedAt", "order_total", "status", *rest)).alias(ORDER))
+        table.upsert(winners.select("id", *[F.col(f"{ORDER}.{c}").alias(c) for c in columns if c != "id"], ORDER), batch_id)
         _maybe_compact(table, batch_id, compact_every)
 
-    builder = (updates.writeStream.outputMode("update").foreachBatch(sink)
+    builder = (rows.writeStream.foreachBatch(sink)
                .option("checkpointLocation", checkpoint))
     return StreamRun([_run(builder, available_now)], table)
 

@@ -8,6 +8,9 @@ read.  The current table is the base without the changed keys plus, per key, the
 latest committed change set: one anti join and one aggregate over the change sets, which
 ``compact`` folds into a new base when they grow.  Folders are listed through the Hadoop
 FileSystem API, so the same code runs on a local disk, HDFS or an object store.
+
+Rows may carry their own order in a column ``_order``: then the greatest one wins for each key,
+whichever micro-batch it came in, and the stream needs no state to know a key's latest row.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from docshift.session import path_exists
 
 _COMMITTED = "_COMMITTED"
 _BATCH = "_batch"
+ORDER = "_order"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,6 +77,10 @@ class ChangeLogTable:
 
     def current(self) -> DataFrame | None:
         """Base rows whose key has no later change, plus each key's latest change."""
+        rows = self._merged()
+        return None if rows is None else rows.drop(ORDER)
+
+    def _merged(self) -> DataFrame | None:
         base, upto = self._base()
         batches = [b for b in _committed(self.spark, f"{self.path}/changes", "batch=") if b > upto]
         if not batches:
@@ -81,12 +89,16 @@ class ChangeLogTable:
         columns = [c for c in changes.columns if c != _BATCH]
         rest = [c for c in columns if c not in self.key]
         latest = (changes.groupBy(*self.key)
-                  .agg(F.max_by(F.struct(*rest), F.col(_BATCH)).alias("_w"))
+                  .agg(F.max_by(F.struct(*rest), F.col(ORDER if ORDER in rest else _BATCH)).alias("_w"))
                   .select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in rest]))
         if base is None:
             return latest.select(*columns)
+        if ORDER in base.columns and ORDER in rest:
+            both = base.select(*columns).unionByName(latest.select(*columns))
+            return (both.groupBy(*self.key).agg(F.max_by(F.struct(*rest), F.struct(F.col(ORDER))).alias("_w"))
+                    .select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in rest]))
         kept = base.join(latest.select(*self.key), on=self.key, how="left_anti")
-        return kept.select(*base.columns).unionByName(latest.select(*base.columns))
+        return kept.select(*base.columns).unionByName(latest.select(*base.columns, *{ORDER} & set(rest)), allowMissingColumns=True)
 
     def compact(self) -> None:
         """Fold every committed change set into a new base snapshot."""
@@ -96,5 +108,5 @@ class ChangeLogTable:
         out = f"{self.path}/base/v={batches[-1]}"
         if path_exists(self.spark, f"{out}/{_COMMITTED}"):
             return
-        self.current().write.mode("overwrite").parquet(out)
+        self._merged().write.mode("overwrite").parquet(out)
         _mark(self.spark, out)

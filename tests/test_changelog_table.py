@@ -33,6 +33,20 @@ def test_upserts_replays_and_compaction(spark):
     assert _rows(after.current()) == [("1", "new"), ("2", "a"), ("3", "c")]
 
 
+def test_rows_with_an_order_win_by_it_in_any_batch_and_after_compaction(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="docshift-changelog-"), "t")
+    base = spark.createDataFrame([("1", "old"), ("2", "old")], "id string, v string")
+    table, schema = ChangeLogTable(spark, path, ["id"], base=base), "id string, v string, _order struct<at:int>"
+    table.upsert(spark.createDataFrame([("2", "late", (5,)), ("3", "b", (1,))], schema), 0)
+    table.upsert(spark.createDataFrame([("2", "early", (4,)), ("3", "c", (2,))], schema), 1)
+    want = [("1", "old"), ("2", "late"), ("3", "c")]
+    assert _rows(table.current()) == want
+    table.compact()
+    assert _rows(table.current()) == want
+    table.upsert(spark.createDataFrame([("1", "new", (0,)), ("2", "earlier", (3,)), ("3", "d", (3,))], schema), 2)
+    assert _rows(table.current()) == [("1", "new"), ("2", "late"), ("3", "d")]
+
+
 def test_stream_compacts_on_schedule(spark):
     from docshift.streaming import jobs as stream_jobs
 
