@@ -50,3 +50,12 @@ def test_impossible_dates(spark):
 def test_long_resume_chains_end_at_their_root(spark):
     runs = spark.createDataFrame([("t", i, i - 1) for i in range(1, 13)], "table_name string, run_id long, prev_run_id long")
     assert {(r.root_run_id, r.run_id - r.depth) for r in ledger.run_history(runs).collect()} == {(1, 1)}
+
+
+def test_resume_links_in_a_cycle_stop_before_the_repeated_run(spark):
+    # made-up ledger: 1 <- 2 <- 3 <- 1 is a cycle, 4 leads into it, 5 resumes itself, 7 resumes 6
+    links = [("t", 1, 3), ("t", 2, 1), ("t", 3, 2), ("t", 4, 3), ("t", 5, 5), ("t", 6, 99), ("t", 7, 6), ("u", 7, 6)]
+    runs = spark.createDataFrame(links, "table_name string, run_id long, prev_run_id long")
+    found = {(r.table_name, r.run_id): (r.root_run_id, r.depth) for r in ledger.run_history(runs).collect()}
+    assert found == {("t", 1): (2, 2), ("t", 2): (3, 2), ("t", 3): (1, 2), ("t", 4): (1, 3), ("t", 5): (5, 0),
+                     ("t", 6): (6, 0), ("t", 7): (6, 1), ("u", 7): (7, 0)}
