@@ -19,11 +19,13 @@ from docshift.operators.mapping import col_of
 from docshift.spec import SpecError
 
 
-def keep_one_per_key(df: DataFrame, key: list[str], order: list[str], pick: str = "last") -> DataFrame:
+def keep_one_per_key(df: DataFrame, key: list[str], order: list[str], pick: str = "last",
+                     count_as: str | None = None) -> DataFrame:
     """One row per key: the greatest (``last``) or smallest (``first``) by ``order``.
 
     Ordering compares the ``order`` columns left to right with nulls lowest; the remaining
-    columns break any tie left, so the result is deterministic.
+    columns break any tie left, so the result is deterministic.  ``count_as`` names a further
+    column with the number of rows that the key has.
     """
     if pick not in ("last", "first"):
         raise SpecError(f"unknown pick: {pick}")
@@ -31,11 +33,13 @@ def keep_one_per_key(df: DataFrame, key: list[str], order: list[str], pick: str
     ordered = F.struct(*[col_of(c).alias(f"o{i}") for i, c in enumerate(order)],
                        *[col_of(c).alias(f"r{i}") for i, c in enumerate(rest)])
     agg = F.max(ordered) if pick == "last" else F.min(ordered)
-    picked = df.groupBy(*[col_of(k) for k in key]).agg(agg.alias("_w"))
+    counted = [count_as] if count_as else []
+    picked = df.groupBy(*[col_of(k) for k in key]).agg(agg.alias("_w"), F.count(F.lit(1)).alias("_n"))
     return picked.select(*[col_of(k) for k in key],
                          *[F.col("_w").getField(f"o{i}").alias(c) for i, c in enumerate(order)],
-                         *[F.col("_w").getField(f"r{i}").alias(c) for i, c in enumerate(rest)]
-                         ).select(*df.columns)
+                         *[F.col("_w").getField(f"r{i}").alias(c) for i, c in enumerate(rest)],
+                         *[F.col("_n").alias(c) for c in counted]
+                         ).select(*df.columns, *counted)
 
 
 def replace_merge(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -86,8 +90,11 @@ def null_safe_differs(left: Column, right: Column) -> Column:
 
 
 def merge_actions(target: DataFrame, kept: DataFrame, key: list[str], compare: list[str],
-                  batch_counts: DataFrame | None = None) -> DataFrame:
-    """What a replace-mode load does per batch key: 'insert', 'update' or 'unchanged'."""
+                  carry: list[str] | None = None) -> DataFrame:
+    """What a replace-mode load does per batch key: 'insert', 'update' or 'unchanged'.
+
+    ``carry`` names columns of ``kept`` to return as well.
+    """
     t = target.select(*key, *[col_of(c).alias(f"_t_{c}") for c in compare]) \
         .withColumn("_in_target", F.lit(True))
     joined = kept.join(t, on=key, how="left")
@@ -97,7 +104,4 @@ def merge_actions(target: DataFrame, kept: DataFrame, key: list[str], compare: l
         changed = d if changed is None else (changed | d)
     action = (F.when(F.col("_in_target").isNull(), F.lit("insert"))
               .when(changed, F.lit("update")).otherwise(F.lit("unchanged")))
-    out = joined.select(*key, action.alias("action"))
-    if batch_counts is not None:
-        out = out.join(batch_counts, on=key, how="left")
-    return out
+    return joined.select(*key, action.alias("action"), *(carry or []))

@@ -494,9 +494,9 @@ def resolve_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What a replace-mode load of the change batch would do to each key: insert, update, unchanged."""
-    batch, kept = _kept_batch(spark, folder, "last")
-    counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    return merge.merge_actions(_flat_target(spark, folder), kept, ["id"], COMPARE_COLUMNS, counts)
+    batch = _flat_with_export_time(_table(spark, folder, "txn_delta"))
+    kept = merge.keep_one_per_key(batch, ["id"], DELTA_ORDER, count_as="batch_rows")
+    return merge.merge_actions(_flat_target(spark, folder), kept, ["id"], COMPARE_COLUMNS, ["batch_rows"])
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
