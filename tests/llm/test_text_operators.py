@@ -228,6 +228,16 @@ def test_url_rules_and_terms(spark):
     assert {r.url: tuple(r.v) for r in frame.collect()} == urls
 
 
+def test_urls_with_one_or_two_terms(spark):
+    urls = {"https://www.poker-bonus.example/": "block", "https://lucky.example/roulette/bets": "block", "https://ads.example/pixel/1.gif": "block",
+            "https://shop.example/cheap-viagra": "block", "https://adult-dating.example/en": "block", "https://best-sportsbook.example/": "block",
+            "https://city.example/adult-education": "allow", "https://news.example/casino-fire": "allow", "https://a.example/bet/bets": "allow",
+            "https://news.example/story?click=1&ad=2#banner": "allow", "https://docs.example/track/changes": "allow",
+            "https://a.example/alphabets/freedom": "allow"}  # made-up addresses
+    frame = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filter.url_verdict(F.col("url"), ()).verdict.alias("v"))
+    assert {r.url: r.v for r in frame.collect()} == urls
+
+
 def test_languages(spark):
     rng = random.Random(2)
     say = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(2)) for _ in range(20))
