@@ -135,12 +135,31 @@ def test_perspectives(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 3, "ann", None),
              (2, 0, None, "?"), (None, 0, "ann", "lost"), (3, 70, "bob", "late"), (3, 1, "bob", "early")]  # made-up chat
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert len(rows) == 6
+    assert len(rows) == 5
+    late, = (r for r in rows if r.conv_id == 3)  # numbers far apart don't part a dialogue
+    assert late.text == "<|im_start|>assistant\nearly<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
     ann, = (r for r in rows if r.conv_id == 1 and r.perspective == "ann")
     assert ann.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bob\n")
     assert [ann.text[a:b] for a, b in zip(ann.loss_starts, ann.loss_ends, strict=True)] == ["Hi<|im_end|>", "<|im_end|>"]
 
 
+def test_long_conversations_stay_whole(spark):
+    said = [("system", "Be kind.")] + [("ann" if i % 3 else "bob", f"line {i}") for i in range(1, 150)] + [("eve", "late")]  # made-up chat
+    turns = [(c, i * step, role, text) for c, step in ((1, 1), (2, 100)) for i, (role, text) in enumerate(said)]
+    turns += [(3, 5, "ann", f"same {i:03}") for i in range(130)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    rows = sorted(perspectives.rotate_perspectives(frame).collect(), key=lambda r: r.part)
+    assert Counter((r.conv_id, r.perspective) for r in rows) == {(c, p): 3 for c in (1, 2) for p in ("ann", "bob", "eve")} | {(3, "ann"): 3}
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    for conv_id, speaker in {(r.conv_id, r.perspective) for r in rows}:
+        own = [r for r in rows if (r.conv_id, r.perspective) == (conv_id, speaker)]
+        whole = said if conv_id < 3 else [("ann", f"same {i:03}") for i in range(130)]
+        assert [r.n_turns for r in own] == [64, 64, len(whole) - 128]
+        assert conv_id == 3 or all(r.text.startswith(opening) for r in own)
+        joined = own[0].text + "".join(r.text.removeprefix(opening) for r in own[1:])
+        assert joined == perspectives.render(whole, speaker)[0]
+
+
 def test_language_model_counts_and_gain(spark, docs, texts):
     held = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
     rows = maxent_lm.score_documents(spark, docs.withColumn("held_out", held), max_common=50).collect()
