@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes and more that occur twice."""
-    cut = passages.remove_repeats(spark, docs, as_text=True)
+    """All documents, without the passages of over 50 words, or of 400 bytes and more, that occur twice."""
+    cut = passages.remove_repeats(spark, docs, length=101, as_text=True, min_words=51)  # 51 words have 101 bytes at least
     length = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("n_chars"))
     return cut.withColumns({"text": F.col("kept"), "n_chars": length}).select(*docs.columns)
 

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docshift.llm import (decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash, toxicity,
                           url_filter)
 from docshift.llm.suffix_groups import sort_suffixes
@@ -226,6 +227,18 @@ def test_repeated_passages(spark, docs, texts, crowd, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows) == expected
 
 
+def test_short_shared_passages_are_cut(spark):
+    rng = random.Random(4)
+    make = lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(3, 6))) for _ in range(n))
+    shared, short, letters, unbroken = make(51), make(49), " ".join(rng.choice("abcdefghij") for _ in range(51)), "".join(rng.choice("abcdefghij") for _ in range(450))
+    texts = [f"{make(80)}. {passage} .{make(80)}" for passage in (shared, short, letters, unbroken) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(shared) < 400 and len(letters) == 101
+    assert [p in kept[i] for i, p in enumerate(p for p in (shared, short, letters, unbroken) for _ in range(2))] == [False] * 2 + [True] * 2 + [False] * 4
+    assert kept[2] == texts[2] and len(kept[0]) >= len(texts[0]) - len(shared) - 4
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(1)
     plain = lambda: " ".join(rng.choice("abcdefghij") * rng.randint(1, 3) for _ in range(30))
