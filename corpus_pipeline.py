@@ -38,7 +38,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents that share no ten successive words with a benchmark item."""
     place = F.xxhash64("doc_id", "text")
     index = decontamination.build_index(docs.select(place.alias("doc_id"), "text"))
-    found = decontamination.find_contamination(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), within=0)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    phrases = items.where(F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= 10)  # a shorter item would match as a whole
+    found = decontamination.find_contamination(index, phrases, within=0)
     copies = found.where("contaminated").select(F.col("doc_id").alias("place")).distinct()
     return docs.join(copies, place == F.col("place"), "left_anti")
 

@@ -125,6 +125,13 @@ def test_benchmark_phrases(spark, docs, texts, block_words):
     assert Counter(tuple(r)[:6] for r in rows.collect()) == expected
 
 
+def test_short_items_drop_no_documents(spark, tmp_path):
+    ten = "one two three four five six seven eight nine tén"
+    spark.createDataFrame([("a", "Two, three"), ("b", ten), ("c", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "one two three"), (2, f"so {ten} on"), (3, ten[:-4])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_near_phrases(spark):
     docs = spark.createDataFrame([(1, "red x green y blue"), (2, "blue green red"), (3, "red green" + " x" * 30 + " blue")], "doc_id long, text string")
     items = spark.createDataFrame([("i", "red green blue")], "item_id string, text string")
