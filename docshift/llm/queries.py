@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash, toxicity, url_filter
+from docshift.llm import (decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash, token_alignment,
+                          token_counts, toxicity, url_filter)
 from docshift.llm.sampling import labelled_sample
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -91,3 +95,20 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document, learned outside the held-out fifth."""
     documents = _table(spark, folder, "documents")
     return maxent_lm.score_documents(spark, documents.select("doc_id", "text", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out")))
+
+
+def _tokenizer_file(name: str) -> bytes:
+    """A file of public tokenizers, from the folder that TOKENIZER_DIR names; tasks get its contents."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document in a lower-case word vocabulary, and whether they exceed a context of 2,048."""
+    return token_counts.count_documents(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json").decode(), limit=2_048,
+                                        separate_words=True)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    return token_alignment.align_documents(spark, _table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json").decode(),
+                                           _tokenizer_file("piece_bpe_32k.model"))
