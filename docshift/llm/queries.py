@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import (decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash, token_alignment,
-                          token_counts, toxicity, url_filter)
+from docshift.llm import (collocations, decontamination, imatch, language_id, maxent_lm, mixing, passages, perspectives, simhash,
+                          token_alignment, token_counts, toxicity, url_filter)
 from docshift.llm.sampling import labelled_sample
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -112,3 +112,8 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
     return token_alignment.align_documents(spark, _table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json").decode(),
                                            _tokenizer_file("piece_bpe_32k.model"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations.mine_phrases(spark, _table(spark, folder, "documents").select("text", "lang"))
