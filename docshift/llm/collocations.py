@@ -27,7 +27,7 @@ from docshift.llm.text_arrays import RollingHash, mix, slices, split_words
 _BYTES = np.arange(256)
 BREAKS = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))  # no phrase runs on over these
 WORD = ~BREAKS & (_BYTES != 32) & (_BYTES != 9)
-SLICE = 4 << 20  # bytes of text with one list of words
+SLICE = 2 << 20  # bytes of text with one list of words
 ENTRIES = 1 << 20  # n-grams in a filter, and in one range of the merged filters
 PAIR_BITS = 27  # of the bitmap of frequent pairs
 LONGEST = 4
@@ -38,8 +38,6 @@ def _read_words(documents: DataFrame) -> DataFrame:
 
     A text is an array of int32, packed; -1 stands between phrases that may not be joined.
     """
-    schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("text", pa.binary())])
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling, pack = RollingHash(), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
@@ -56,7 +54,10 @@ def _read_words(documents: DataFrame) -> DataFrame:
                     text = np.insert(places.astype(np.int32), new, -1)
                     raw = data.tobytes()
                     names = [raw[a:b].lower().decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-                    yield pa.RecordBatch.from_pylist([{"lang": lang, "words": names, "counts": counts, "text": pack(text.tobytes())}], schema)
+                    ends = pa.array([0, len(names)], pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.ListArray.from_arrays(ends, pa.array(names)),
+                                                      pa.ListArray.from_arrays(ends, pa.array(counts)), pa.array([pack(text.tobytes())])],
+                                                     ["lang", "words", "counts", "text"])
 
     return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         read, "lang string, words array<string>, counts array<long>, text binary")
