@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TOKEN_SPACE = 1 << 32  # ObjectId creation seconds are a 32-bit unsigned number
 
@@ -46,10 +49,22 @@ def key_text(columns: list[str], values: list[Column]) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def in_range(text: Column, ranges: list[tuple[str | None, str | None]]) -> Column:
-    """Whether a text lies in one of the [lower, upper) ranges, ordered; touching ranges are joined.
+def bound_text(value: Column, kind: T.DataType) -> Column:
+    """A bound of a range as a ledger keeps it: timestamps as microseconds since 1970, other values as text."""
+    return (F.unix_micros(value) if isinstance(kind, T.TimestampType) else value).cast("string")
+
+
+def bound_literal(text: str, kind: T.DataType) -> Column:
+    """The value that ``bound_text`` gave ``text`` for."""
+    if isinstance(kind, T.TimestampType):
+        return F.timestamp_micros(F.lit(int(text)))
+    return F.lit(text) if isinstance(kind, T.StringType) else F.lit(text).cast(kind)
+
+
+def in_range(value: Column, ranges: list[tuple[str | None, str | None]], literal: Callable[[str], Column] = F.lit) -> Column:
+    """Whether a value lies in one of the [lower, upper) ranges, ordered; touching ranges are joined.
 
-    A missing bound is open, and plain comparisons reach the Parquet scan.
+    A missing bound is open, and plain comparisons reach the Parquet scan.  ``literal`` gives the value of a bound.
     """
     joined: list[tuple[str | None, str | None]] = []
     for lower, upper in ranges:
@@ -59,17 +74,18 @@ def in_range(text: Column, ranges: list[tuple[str | None, str | None]]) -> Colum
             joined.append((lower, upper))
     found = F.lit(False)
     for lower, upper in joined:
-        above = F.lit(True) if lower is None else text >= F.lit(lower)
-        found = found | (above if upper is None else above & (text < F.lit(upper)))
+        above = F.lit(True) if lower is None else value >= literal(lower)
+        found = found | (above if upper is None else above & (value < literal(upper)))
     return found
 
 
-def range_number(text: Column, ranges: list[tuple[str | None, int]]) -> Column:
-    """The number of the last of the ordered (lower bound, number) ranges that begins at or before a text.
+def range_number(value: Column, ranges: list[tuple[str | None, int | None]], literal: Callable[[str], Column] = F.lit) -> Column:
+    """The number of the last of the ordered (lower bound, number) ranges that begins at or before a value.
 
     The comparisons form a balanced tree, so thousands of ranges take a dozen comparisons a row.
     """
     if len(ranges) == 1:
         return F.lit(ranges[0][1])
     middle = len(ranges) // 2
-    return F.when(text < F.lit(ranges[middle][0]), range_number(text, ranges[:middle])).otherwise(range_number(text, ranges[middle:]))
+    below, above = (range_number(value, half, literal) for half in (ranges[:middle], ranges[middle:]))
+    return F.when(value < literal(ranges[middle][0]), below).otherwise(above)
