@@ -224,8 +224,8 @@ def append_delta_with_conflict_check(spark: SparkSession, folder: str,
     """Plain append of the change batch; the optional key check refuses conflicting loads.
 
     With ``check=True`` the ids that exist or repeat are written with the run, and any of them
-    refuses the load before anything is appended.  The batch joins the table's files; the rows that
-    are there stay untouched.
+    refuses the load before anything is appended.  The target is stored as a table that a ledger
+    manages; the append run adds the batch to it, and its rows appear together.
     """
     run = new_run_folder(spark, "append_delta_with_conflict_check")
     batch = _flat_with_export_time(_table(spark, folder, "txn_delta")).select(*TARGET_COLUMNS)
@@ -236,9 +236,11 @@ def append_delta_with_conflict_check(spark: SparkSession, folder: str,
         conflicts = spark.read.parquet(path).count()
         if conflicts:
             raise merge.ConflictError(conflicts, path)
-    out = os.path.join(run, "appended")
-    write_parquet(batch, out)
-    return merge.append_rows(target, spark.read.parquet(out)).select(*TARGET_COLUMNS, "origin")
+    stored, ledger, table = os.path.join(run, "target"), _ledger(spark, run), "transactions_flat"
+    loaded = table_loads.load_table(spark, target, "id", stored, ledger, table)
+    table_loads.append_table(spark, batch, "id", stored, ledger, table)
+    origin = F.when(F.col(table_loads.RUN) == loaded.run_id, "target").otherwise("batch")
+    return table_loads.read_table(spark, stored, ledger, table, target.schema).select(*TARGET_COLUMNS, origin.alias("origin"))
 
 
 def truncate_and_load(spark: SparkSession, folder: str, ledger: RunLedger | None = None) -> DataFrame:

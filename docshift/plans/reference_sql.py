@@ -394,6 +394,43 @@ PARTITION_SKEW_REPORT_SQL = f"""
                CASE WHEN sum(rows) > 0 THEN max(rows) / (sum(rows) / count(*)) END AS skew
         FROM d GROUP BY table_name, run_id"""
 
+REPAIR_TARGET_SQL = f"""
+    WITH s AS ({_FLAT_SOURCE}), t AS ({_TARGET}),
+         j AS (SELECT s.*, t.id IS NULL AS fresh, t.created_by AS by_, t.migration_date AS date_, t.source_system AS system_,
+                      s.customer_id IS NOT DISTINCT FROM t.customer_id AND s.order_total IS NOT DISTINCT FROM t.order_total
+                      AND s.status IS NOT DISTINCT FROM t.status AND s.created_at IS NOT DISTINCT FROM t.created_at AS same
+               FROM s LEFT JOIN t ON s.id = t.id)
+    SELECT id, customer_id, order_total, status, created_at,
+           CASE WHEN same AND NOT fresh THEN by_ ELSE 'LOADER' END AS created_by,
+           CASE WHEN same AND NOT fresh THEN date_ ELSE '2024-12-16' END AS migration_date,
+           CASE WHEN same AND NOT fresh THEN system_ ELSE 'DOCSTORE_PROD' END AS source_system,
+           CASE WHEN fresh THEN 'inserted' WHEN same THEN 'kept' ELSE 'updated' END AS action
+    FROM j
+"""
+
+CATCH_UP_LOAD_SQL = f"""
+    WITH s AS ({_FLAT_SOURCE}), b AS ({_LATEST}), columns_of AS (
+        SELECT s.*, 'load' AS written_by FROM s WHERE id NOT IN (SELECT id FROM b)
+        UNION ALL
+        SELECT b.* EXCLUDE exportedAt, CASE WHEN id IN (SELECT id FROM s) THEN 'replace' ELSE 'append' END FROM b)
+    SELECT id, customer_id, order_total, status, created_at, {_AUDIT}, written_by FROM columns_of
+"""
+
+MIGRATION_PROGRESS_SQL = f"""
+    WITH roots AS (ROOTS),
+         r AS (SELECT table_name, root_run_id, count(*) AS runs, min(start_time) AS first_start, max(end_time) AS last_end
+               FROM {_RUNS} JOIN roots USING (table_name, run_id) GROUP BY ALL),
+         p AS (SELECT table_name, root_run_id, partition_id, token_min, token_max, bool_or(status = 'PASS') AS done,
+                      sum(CASE WHEN status = 'PASS' THEN TRY_CAST(regexp_extract(run_info, 'rowsWritten=([0-9]+)', 1) AS BIGINT) END) AS written
+               FROM {_PARTS} JOIN roots USING (table_name, run_id) GROUP BY ALL),
+         n AS (SELECT table_name, root_run_id, count(*) AS partitions, count_if(done) AS loaded, sum(written) AS written FROM p GROUP BY ALL)
+    SELECT table_name, root_run_id, runs, coalesce(partitions, 0) AS partitions, coalesce(loaded, 0) AS loaded,
+           coalesce(partitions - loaded, 0) AS pending, coalesce(written, 0) AS rows_written,
+           coalesce(partitions > 0 AND partitions = loaded, false) AS complete, first_start, last_end
+    FROM r LEFT JOIN n USING (table_name, root_run_id)
+""".replace("ROOTS", RUN_HISTORY_SQL)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "migrate_flat_transactions": MIGRATE_FLAT_TRANSACTIONS_SQL,
     "migrate_paid_transactions": MIGRATE_PAID_TRANSACTIONS_SQL,
@@ -430,4 +467,7 @@ REFERENCE_SQL: dict[str, str] = {
     "ledger_log_consistency": LEDGER_LOG_CONSISTENCY_SQL,
     "partition_durations": PARTITION_DURATIONS_SQL,
     "slowest_partitions": SLOWEST_PARTITIONS_SQL,
+    "repair_target": REPAIR_TARGET_SQL,
+    "catch_up_load": CATCH_UP_LOAD_SQL,
+    "migration_progress": MIGRATION_PROGRESS_SQL,
 }

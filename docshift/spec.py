@@ -8,7 +8,7 @@ constants, the conflict key and the target's column order.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
@@ -90,6 +90,10 @@ class FlatSpec:
     def output_columns(self) -> list[str]:
         return self.mapped_columns() + list(self.constants)
 
+    def with_fields(self, **renames: str) -> FlatSpec:
+        """This mapping with further source fields and their target columns."""
+        return replace(self, renames=self.renames | renames)
+
 
 # The bundled flat job for the transactions collection.
 TRANSACTIONS_FLAT = FlatSpec(

@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from docshift.plans import queries as q
+from docshift.plans import managed_queries, queries
 from docshift.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import canonical_rows
 
-QUERY_FUNCTIONS = {name: getattr(q, name) for name in REFERENCE_SQL}
+QUERY_FUNCTIONS = {name: getattr(queries, name, None) or getattr(managed_queries, name) for name in REFERENCE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
