@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshift.llm.tables import materialize
@@ -75,23 +75,33 @@ def mix_sources(spark: SparkSession, documents: DataFrame, target: MixingTarget
                .withColumn("budget", F.col("weight") * F.lit(float(tokens)))
                .withColumn("blocks", F.greatest(F.ceil(F.col("documents") / block_documents), F.least("documents", F.lit(64)))))
 
-    def in_blocks(rows: DataFrame, source: str, key: Column) -> DataFrame:
-        return rows.join(sources.select(F.col("s").alias("_s"), F.col("blocks").alias("_blocks")),
-                         F.col(source).eqNullSafe(F.col("_s"))).withColumn("_block", F.pmod(key, F.col("_blocks")))
-
-    order = F.xxhash64(F.lit(seed), "s", "epoch", "block")
-    schedule = (in_blocks(sized, "s", F.col("place")).groupBy("s", F.col("_block").alias("block")).agg(F.sum("tokens").alias("size"))
-                .join(sources.withColumnRenamed("s", "_s"), F.col("s").eqNullSafe(F.col("_s")))
-                .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("own")).cast("int"))))
-                .withColumn("begin", F.sum("size").over(_running("s", order)) - F.col("size"))
-                .where(F.col("begin") < F.col("budget") - 0.5)
-                .select(F.col("s").alias("_source"), F.col("block").alias("_at"), "weight", "epoch",
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return (rows.join(sources.select(F.col("s").alias("own_source"), "blocks"), F.col("s").eqNullSafe(F.col("own_source")))
+                .withColumn("block", F.pmod("place", "blocks")).drop("own_source", "blocks"))
+
+    uses = (in_blocks(sized).groupBy("s", "block").agg(F.sum("tokens").alias("size"))
+            .join(sources.withColumnRenamed("s", "own_source"), F.col("s").eqNullSafe(F.col("own_source"))).drop("own_source")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("own")).cast("int"))))
+            .withColumn("turn", F.xxhash64(F.lit(seed), "s", "epoch", "block")))
+    schedule = (_begins(uses).where(F.col("begin") < F.col("budget") - 0.5)
+                .select(F.col("s").alias("its_source"), F.col("block").alias("its_block"), "weight", "epoch",
                         (F.col("begin") / F.col("budget")).alias("position")))
     kept = [c for c in documents.columns if c not in ("tokens", "weight", "epoch", "position")]
-    return (in_blocks(documents.select(*kept, words.cast("long").alias("tokens")), "source", place)
-            .join(schedule, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_at")))
-            .select(*kept, "tokens", "weight", "epoch", "position"))
+    rows = documents.select(F.col("source").alias("s"), place.alias("place"), words.cast("long").alias("tokens"), F.struct(*kept).alias("row"))
+    return (in_blocks(rows).join(schedule, F.col("s").eqNullSafe(F.col("its_source")) & (F.col("block") == F.col("its_block")))
+            .select("row.*", "tokens", "weight", "epoch", "position"))
+
 
+def _begins(uses: DataFrame) -> DataFrame:
+    """``uses`` of blocks with begin, the tokens of those before them in their source, by epoch and turn.
 
-def _running(source: str, order: Column) -> WindowSpec:
-    return Window.partitionBy(source).orderBy("epoch", order, "block").rowsBetween(Window.unboundedPreceding, 0)
+    They are added up within 4,096 stretches of each epoch, so no task orders all blocks of a source.
+    """
+    uses = uses.withColumn("stretch", F.shiftright("turn", 52))
+    before = lambda keys, *order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = uses.groupBy("s", "epoch", "stretch").agg(F.sum("size").alias("whole"))
+    sums = sums.select(F.col("s").alias("s_"), F.col("epoch").alias("epoch_"), F.col("stretch").alias("stretch_"),
+                       (F.sum("whole").over(before(["s"], "epoch", "stretch")) - F.col("whole")).alias("earlier"))
+    within = F.sum("size").over(before(["s", "epoch", "stretch"], "turn", "block")) - F.col("size")
+    same = F.col("s").eqNullSafe(F.col("s_")) & (F.col("epoch") == F.col("epoch_")) & (F.col("stretch") == F.col("stretch_"))
+    return uses.withColumn("within", within).join(sums, same).withColumn("begin", F.col("earlier") + F.col("within"))

@@ -301,3 +301,37 @@ def test_empty_tables(spark, no_docs):
         toxicity.toxicity(F.col("text"), model).alias("toxic"), language_id.language(F.col("text"), filters).alias("lang")).first()
     assert found.toxic == 0.5 and found.lang.lang_pred == "und"
     assert perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    rng = random.Random(8)
+    make = lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(5)) for _ in range(n))
+    texts = [make(60) for _ in range(12)]
+    shared = make(70)
+    texts += [texts[0], f"{make(60)} {shared}", f"{make(60)} {shared}", make(40) + " rotten lout", None, None, ""]
+    names = ["place", "kept_id", "_s", "_at", "kept", "_block", "row", "s", "block", "tokens_", "copy"]
+    rows = [(i, t, "en", f"s{i % 3}", len(t or ""), *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", texts[3])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, i % 2, int(i == 15)) for i in range(19)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert all(r[n] == f"{n}{i}" for i, r in found.items() for n in names)
+    assert not {3, 12, 17} & set(found) and {0, 1, 2, 4, 13, 14} <= set(found)
+    assert shared not in found[13].text and found[13].n_chars == len(found[13].text)
+
+
+def test_blocks_of_a_source_follow_each_other(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randint(1, 30), rng.choice(["a", "a", "a", "b", None])) for i in range(700)]
+    mixed = mixing.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), block_documents=4).collect()
+    for source in ("a", "b", None):
+        blocks = defaultdict(int)
+        for r in mixed:
+            if r.source == source:
+                blocks[r.epoch, r.position] += r.tokens
+        ends, total = 0, None
+        for (epoch, position), tokens in sorted(blocks.items()):  # each block begins where the tokens before it end
+            total = total or (ends / position if position else None)
+            assert abs(position * (total or 0) - ends) < 1e-6 * (total or 1)
+            ends += tokens
