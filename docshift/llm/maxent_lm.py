@@ -201,22 +201,23 @@ def score_documents(spark: SparkSession, documents: DataFrame, max_common: int =
                 whole, none = np.diff(found.first), np.zeros(len(rare), np.int64)
                 # a row for each text, under a key that no word has, and one for each rare word
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([row, row.take(pa.array(text))]),
+                    [*(pa.concat_arrays([own, own.take(pa.array(text))]) for own in (batch.column(c)[start:end] for c in ("doc_id", "held_out", "row"))),
                      pa.array(np.r_[mix(row.to_numpy().astype(np.uint64)), found.hash[rare]].view(np.int64)),
                      pa.array(np.r_[whole, none]), pa.array(np.r_[sums_by_text(known, found.first), none]),
                      pa.array(np.r_[sums_by_text(base, found.first), none]),
                      pa.array(np.r_[sums_by_text(np.where(known, gain, 0), found.first), gain[rare]])],
-                    ["row", "token", "tokens", "known", "base", "gain"])
+                    ["doc_id", "held_out", "row", "token", "tokens", "known", "base", "gain"])
 
     numbered = documents.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.select("row", "text").mapInArrow(score, "row long, token long, tokens long, known long, base double, gain double")
+    # the ids go along: numbered a second time, rows in another order would get other numbers
+    parts = numbered.mapInArrow(score, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, row long, token long, "
+                                       "tokens long, known long, base double, gain double")
     rare = vocabulary.where(F.col("n") < common_from).select("token", "n")
     word = F.col("tokens") == 0
     seen = word & F.col("n").isNotNull()
     scored = (parts.join(rare, "token", "left").groupBy("row").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum(F.when(seen, 1).otherwise(F.col("known"))).alias("n_known"),
+        F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), F.sum("tokens").alias("n_tokens"), F.sum(F.when(seen, 1).otherwise(F.col("known"))).alias("n_known"),
         F.sum(F.when(seen, F.log10((F.col("n") + 0.5) / norm)).when(word, unseen).otherwise(F.col("base"))).alias("base_score"),
         F.sum(F.when(seen | ~word, F.col("gain")).otherwise(0.0)).alias("gain")))
-    return (numbered.select("row", "doc_id", "held_out").join(scored, "row")
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score",
-                    (F.col("base_score") + F.col("gain")).alias("score")))
+    return (scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score",
+                          (F.col("base_score") + F.col("gain")).alias("score")))

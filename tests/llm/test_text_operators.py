@@ -335,3 +335,10 @@ def test_blocks_of_a_source_follow_each_other(spark):
             total = total or (ends / position if position else None)
             assert abs(position * (total or 0) - ends) < 1e-6 * (total or 1)
             ends += tokens
+
+
+def test_language_model_scores_stay_with_their_documents(spark):
+    rows = [(i, "word " * (i % 97), i % 5 == 1) for i in range(500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)
+    found = maxent_lm.score_documents(spark, documents).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.held_out) for r in found) == [(i, i % 97 + 1, h) for i, _, h in rows]
