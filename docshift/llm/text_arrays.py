@@ -68,7 +68,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def _give_back() -> None:
+def give_back() -> None:
     """Return freed memory to the system: Python workers live on after a task, beside those of other stages."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it, and only glibc needs it
@@ -94,7 +94,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         end = min(end, len(column))
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
-    _give_back()
+    give_back()
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, rolling: RollingHash) -> Words:
