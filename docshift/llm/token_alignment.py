@@ -1,30 +1,37 @@
 """Alignment of the tokens that two tokenizers cut the same texts into, with corpus-wide counts of linked ids.
 
-The first pass counts how often a token of one vocabulary overlaps each token of the other; the second aligns
-the documents again and looks the counts up.  Both tokenizers treat a stretch that begins with a space after a
-non-space alike wherever it occurs, so a task aligns each different stretch once.
+Documents are aligned once and stored with their links, the pairs of tokens that overlap.  From these links it is
+counted how often a token of one vocabulary overlaps each token of the other, and the counts are looked up for them.
+Both tokenizers treat a stretch that begins with a space after a non-space alike wherever it occurs, so a task
+aligns each different stretch once.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.llm.pair_index import PairIndex, by_bucket, sum_counts
 from docshift.llm.tables import materialize
+from docshift.llm.text_arrays import give_back, sums_by_text
 
 #: How a byte-level vocabulary splits texts before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED = 200_000  # different stretches that a task keeps
 BATCH = 1_000  # documents between two looks at the cache's size
+LINKS = 1 << 20  # links that are counted or looked up at once, apart from those of one text
+PAIRS = 1 << 22  # different pairs that a task counts before it hands them on
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 RESULT = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 _SPACE = re.compile(r"(?<=\S)(?= )")
 
@@ -51,8 +58,7 @@ class Aligned:
     groups: np.ndarray
     whole: np.ndarray  # whether both tokenizers give the stretch back
     links: np.ndarray
-    a: np.ndarray
-    b: np.ndarray
+    pairs: np.ndarray  # of each link: id of A in the upper half, of B in the lower one
     text: list[str]
 
 
@@ -80,20 +86,35 @@ class Aligner:
 
     def __call__(self, parts: list[str]) -> Aligned:
         """Align ``parts``, each of which begins with a space."""
-        a, b = [self.encode_a(p) for p in parts], self.encode_b([p[1:] for p in parts])
-        raw = [p.encode() for p in parts]
-        whole = np.array([b"".join(map(self.bytes_a.__getitem__, x)) == r == b"".join(map(self.bytes_b.__getitem__, y))
-                          for x, y, r in zip(a, b, raw, strict=True)], bool)
-        a, b, raw = ([v if ok else () for v, ok in zip(values, whole, strict=True)] for values in (a, b, raw))
-        tokens_a, tokens_b, ends = (np.array(list(map(len, v)), np.int64) for v in (a, b, raw))
-        a, b = (np.fromiter((i for ids in v for i in ids), np.int64) for v in (a, b))
+        stops = [i for i, p in enumerate(parts, 1) if p[-1].isspace()]  # only a next part after a non-space changes nothing
+        runs = ("".join(parts[i:j]) for i, j in zip([0, *stops], [*stops, len(parts)], strict=True))
+        a = np.fromiter(chain.from_iterable(map(self.encode_a, runs)), np.int64)
+        ids = self.encode_b([p[1:] for p in parts])
+        tokens_b = np.array(list(map(len, ids)), np.int64)
+        ids = list(chain.from_iterable(ids))
+        b = np.array(ids, np.int64)
+
+        raw = np.frombuffer("".join(parts).encode(), np.uint8)
+        sizes = np.array([len(p.encode()) for p in parts], np.int64)
+        tokens_a = np.diff(np.searchsorted(np.cumsum(self.length_a[a]), np.cumsum(sizes), "right"), prepend=0)  # A gives all bytes back
+        given = np.frombuffer(b"".join(map(self.bytes_b.__getitem__, ids)), np.uint8)
+        given_sizes = sums_by_text(self.length_b[b], np.r_[0, np.cumsum(tokens_b)])
+        whole = given_sizes == sizes
+        inside = np.repeat(whole, sizes)
+        differ = raw[inside] != given[np.repeat(whole, given_sizes)]
+        whole[np.repeat(np.arange(len(parts)), sizes)[inside][differ]] = False
+
+        a, b = a[np.repeat(whole, tokens_a)], b[np.repeat(whole, tokens_b)]
+        tokens_a, tokens_b, ends = tokens_a * whole, tokens_b * whole, np.cumsum(sizes * whole)
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        cuts = np.union1d(end_a, end_b)  # each byte range between two cuts links one token of A with one of B
-        of_a, of_b = np.searchsorted(end_a, cuts), np.searchsorted(end_b, cuts)
-        both = np.zeros(len(cuts), bool) if not len(cuts) else (end_a[of_a] == cuts) & (end_b[of_b] == cuts)
-        links = np.searchsorted(cuts, np.r_[0, np.cumsum(ends)], "right")
+        in_a, in_b = np.zeros((2, 1 + sum(ends[-1:])), bool)
+        in_a[end_a] = in_b[end_b] = True
+        cuts = np.flatnonzero(in_a | in_b)  # each byte range between two cuts links one token of A with one of B
+        of_a, of_b = ((np.cumsum(x) - x)[cuts] for x in (in_a, in_b))
+        both = (in_a & in_b)[cuts]
+        links = np.searchsorted(cuts, np.r_[0, ends], "right")
         groups = np.r_[0, np.cumsum(both)][links]
-        return Aligned(tokens_a, tokens_b, np.diff(groups), whole, links, a[of_a], b[of_b],
+        return Aligned(tokens_a, tokens_b, np.diff(groups), whole, links, (a[of_a] << 32 | b[of_b]).astype(np.uint64),
                        self._texts(a, b, end_a, end_b, cuts[both], tokens_a + tokens_b))
 
     def _texts(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> list[str]:
@@ -106,102 +127,120 @@ class Aligner:
         return ["".join(written[begin:end]) for begin, end in zip([0, *last], last)]
 
 
-def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a << 32 | b).astype(np.uint64)
-
+def _align(documents: DataFrame, bytes_json: str, pieces_model: bytes) -> DataFrame:
+    """``documents`` (text and others) with the columns of ``RESULT`` that need no counts, and the compressed pairs of all links."""
+    others = [c for c in documents.columns if c != "text"]
+    kept = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in others)
 
-def _known_stretches(batches: Iterator[pa.RecordBatch], aligner: Aligner, learn: Callable[[Aligned | None], None]
-                     ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Slices of the batches with the numbers of each text's stretches; ``learn`` gets the new ones, None before they start anew."""
-    known: dict[str, int] = {}
-    for batch in batches:
-        for at in range(0, len(batch), BATCH):
-            rows = batch.slice(at, BATCH)
-            parts = [stretches(t) if t else [] for t in rows.column("text").to_pylist()]
-            if len(known) > CACHED:
-                known.clear()
-                learn(None)
-            new = [p for p in dict.fromkeys(p for own in parts for p in own) if p not in known]
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            learn(aligner(new))
-            yield rows, [np.fromiter(map(known.__getitem__, own), np.int64, len(own)) for own in parts]
-
-
-def count_links(spark: SparkSession, documents: DataFrame, bytes_json: str, pieces_model: bytes) -> DataFrame:
-    """How often each pair of ids is linked in ``documents`` (text), as ``pair_index.sum_counts`` gives it."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner, pack = Aligner(bytes_json, pieces_model), zstandard.ZstdCompressor(level=1).compress
+        known: dict[str, int] = {}
+        written: list[str] = []
+        numbers, pairs = np.zeros((0, 6), np.int64), np.zeros(0, np.uint64)
+        for batch in batches:
+            for at in range(0, len(batch), BATCH):
+                rows = batch.slice(at, BATCH)
+                parts = [stretches(t) if t else [] for t in rows.column("text").to_pylist()]
+                if len(known) > CACHED:
+                    known.clear()
+                    written.clear()
+                    numbers, pairs = numbers[:0], pairs[:0]
+                new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in known]
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                    found = aligner(new)
+                    numbers = np.r_[numbers, np.c_[found.tokens_a, found.tokens_b, found.groups, np.diff(found.links), ~found.whole,
+                                                   found.links[:-1] - found.links[0] + len(pairs)]]
+                    pairs = np.r_[pairs, found.pairs]
+                    written += found.text
+                sums, digests, links = np.zeros((len(parts), 4), np.int64), [], []
+                for i, own in enumerate(parts):
+                    own = np.fromiter(map(known.__getitem__, own), np.int64, len(own))
+                    each = numbers[own]
+                    if not len(own) or each[:, 4].any():
+                        digests.append("")
+                        links.append(pack(b""))
+                        continue
+                    sums[i] = each[:, :4].sum(axis=0)
+                    size, first = each[:, 3], each[:, 5]
+                    places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(sums[i, 3])
+                    digests.append(sha256("".join(map(written.__getitem__, own.tolist()))[:-1].encode()).hexdigest())
+                    links.append(pack(pairs[places].tobytes()))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *map(pa.array, sums.T), pa.array(digests, pa.string()),
+                                                  pa.array(links, pa.binary())], [*others, *NUMBERS, "groups_sha256", "links"])
+        give_back()
+
+    return documents.mapInArrow(align, f"{kept}, {', '.join(f'{c} long' for c in NUMBERS)}, groups_sha256 string, links binary")
+
+
+def _links(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of the batch with the pairs of each text's links, about ``LINKS`` at once."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    begin, size, texts = 0, 0, []
+    for end, packed in enumerate(batch.column("links"), 1):
+        texts.append(np.frombuffer(unpack(packed.as_py()), np.uint64))
+        size += len(texts[-1])
+        if size >= LINKS or end == len(batch):
+            yield batch.slice(begin, end - begin), texts
+            begin, size, texts = end, 0, []
+
+
+def count_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
+    """How often each pair of ids is linked in the documents that ``_align`` gave, as ``pair_index.sum_counts`` gives it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, aligned, ready, times = TaskContext.get().partitionId(), [], [], np.zeros(0, np.int64)
-
-        def flush() -> None:
-            if aligned:
-                size = np.concatenate([np.diff(x.links) for x in aligned])
-                pairs, place = np.unique(np.concatenate([_pair(x.a, x.b) for x in aligned]), return_inverse=True)
-                counts = np.bincount(place, np.repeat(times, size), len(pairs)).astype(np.int64)
-                ready.append(by_bucket(pairs[counts > 0], counts[counts > 0], part))
-                aligned.clear()
-
-        def learn(new: Aligned | None) -> None:
-            flush() if new is None else aligned.append(new)
-
-        for _, texts in _known_stretches(batches, Aligner(bytes_json, pieces_model), learn):
-            whole = np.concatenate([x.whole for x in aligned])
-            used = np.concatenate([own for own in texts if whole[own].all()] + [np.zeros(0, np.int64)])
-            before = times if len(times) <= len(whole) and not ready else np.zeros(0, np.int64)  # a full cache has started anew
-            times = np.bincount(used, minlength=len(whole))
-            times[:len(before)] += before
-            yield from ready
-            ready.clear()
-        flush()
-        yield from ready
-
-    partial = materialize(spark, documents.select("text").mapInArrow(count, "bucket int, part int, keys binary, counts binary"), "pairs")
+        part, keys, counts = TaskContext.get().partitionId(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for _, texts in _links(batch):
+                new, times = np.unique(np.concatenate(texts), return_counts=True)
+                at = np.searchsorted(keys, new)
+                old = np.r_[keys, np.uint64(0)][at] == new
+                old &= at < len(keys)
+                counts[at[old]] += times[old]
+                keys, counts = np.insert(keys, at[~old], new[~old]), np.insert(counts, at[~old], times[~old])
+                if len(keys) > PAIRS:
+                    yield by_bucket(keys, counts, part)
+                    keys, counts = keys[:0], counts[:0]
+        if len(keys):
+            yield by_bucket(keys, counts, part)
+        give_back()
+
+    partial = materialize(spark, aligned.select("links").mapInArrow(count, "bucket int, part int, keys binary, counts binary"), "pairs")
     return sum_counts(spark, partial)
 
 
-def _score(documents: DataFrame, index: PairIndex, best: np.ndarray, bytes_json: str, pieces_model: bytes) -> DataFrame:
-    """``documents`` (text and others, no struct of texts) with the columns of ``RESULT`` for text."""
-    shared = documents.sparkSession.sparkContext.broadcast((index, best))
-    others = [c for c in documents.columns if c != "text"]
+def _score(aligned: DataFrame, index: PairIndex, best: np.ndarray) -> DataFrame:
+    """The documents that ``_align`` gave with all columns of ``RESULT``, by the counts of ``index``."""
+    shared = aligned.sparkSession.sparkContext.broadcast((index, best))
+    names = [c.split()[0] for c in RESULT.split(", ")]
+    others = [c for c in aligned.columns if c not in (*names, "links")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, best = shared.value
-        sums: list[np.ndarray] = []
-        written: list[str] = []
+        for batch in batches:
+            for rows, texts in _links(batch):
+                pairs, first = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+                counts = index(pairs)
+                of_b = np.minimum((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), len(best) - 1)
+                new = {"n_best": pa.array(sums_by_text(counts == best[of_b], first)), "count_sum": pa.array(sums_by_text(counts, first))}
+                yield pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c) for c in (*others, *names)], [*others, *names])
+        give_back()
 
-        def learn(new: Aligned | None) -> None:
-            if new is None:
-                sums.clear()
-                written.clear()
-                return
-            counts = index(_pair(new.a, new.b))
-            each = np.r_[np.zeros((1, 2), np.int64), np.cumsum(np.c_[counts == best[np.minimum(new.b, len(best) - 1)], counts], axis=0)]
-            sums.append(np.c_[new.tokens_a, new.tokens_b, new.groups, np.diff(new.links), np.diff(each[new.links], axis=0), ~new.whole])
-            written.extend(new.text)
-
-        for rows, texts in _known_stretches(batches, Aligner(bytes_json, pieces_model), learn):
-            sums[:] = [np.concatenate(sums)]
-            found = np.array([sums[0][own].sum(axis=0) for own in texts], np.int64).reshape(-1, 7)
-            lost = (found[:, 6] > 0) | (found[:, 0] == 0)
-            found[lost] = 0
-            digests = ["" if none else sha256("".join(map(written.__getitem__, own.tolist()))[:-1].encode()).hexdigest()
-                       for own, none in zip(texts, lost.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *(pa.array(found[:, i]) for i in range(6)), pa.array(digests)],
-                                             [*others, *(c.split()[0] for c in RESULT.split(", "))])
-
-    kept = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in others)
-    return documents.mapInArrow(score, f"{kept}, {RESULT}")
+    kept = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in others)
+    return aligned.mapInArrow(score, f"{kept}, {RESULT}")
 
 
 def align_documents(spark: SparkSession, documents: DataFrame, bytes_json: str, pieces_model: bytes, max_pairs: int = 1 << 24) -> DataFrame:
     """(doc_id and the columns of ``RESULT``) for each row of ``documents`` (doc_id, text and others).
 
     A text that is null, empty or not given back by both tokenizers has no tokens: all its numbers are 0.
-    Up to ``max_pairs`` counts are sent to the tasks at once; if there are more, the documents are aligned
+    Up to ``max_pairs`` counts are sent to the tasks at once; if there are more, the links are looked up
     once for each such share of the counts, and their sums are added.
     """
-    table = count_links(spark, documents, bytes_json, pieces_model)
+    placed = documents.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
+    aligned = materialize(spark, _align(placed, bytes_json, pieces_model), "aligned")
+    table = count_links(spark, aligned)
     highest = (table.mapInArrow(_highest, "b int, count long").groupBy("b").agg(F.max("count").alias("count")).collect())  # one row for each id of B
     best = np.full(2 + max((r.b for r in highest), default=0), -1, np.int64)
     for row in highest:
@@ -222,9 +261,8 @@ def align_documents(spark: SparkSession, documents: DataFrame, bytes_json: str,
         return found
 
     if len(shares) == 1:
-        return _score(documents.select("doc_id", "text"), index(shares[0]), best, bytes_json, pieces_model)
-    placed = materialize(spark, documents.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text"), "aligned")
-    every = [materialize(spark, _score(placed, index(own), best, bytes_json, pieces_model), "aligned") for own in shares]
+        return _score(aligned.drop("place"), index(shares[0]), best)
+    every = [materialize(spark, _score(aligned, index(own), best), "aligned") for own in shares]
     total = every[0]
     for more in every[1:]:
         total = total.union(more)

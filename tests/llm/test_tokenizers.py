@@ -112,6 +112,23 @@ def test_alignment_matches_plain_version(spark, documents, texts, max_pairs, mon
     assert token_alignment.align_documents(spark, documents.limit(0), *files).count() == 0
 
 
+def test_stretches_are_encoded_once(spark, tmp_path, monkeypatch):
+    log = str(tmp_path / "encoded")
+
+    class Logged(token_alignment.Aligner):
+        def __call__(self, parts):
+            with open(log, "a") as file:
+                file.writelines(f"{p}\n" for p in parts)
+            return super().__call__(parts)
+
+    monkeypatch.setattr(token_alignment, "Aligner", Logged)
+    files = Path(FOLDER, "byte_bpe_50k.json").read_text(), Path(FOLDER, "piece_bpe_32k.model").read_bytes()
+    documents = spark.createDataFrame([(1, "some words and some more words"), (2, "more words")], "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_documents(spark, documents, *files).count() == 2
+    token_alignment.align_documents(spark, documents, *files, max_pairs=1).collect()
+    assert sorted(Path(log).read_text().splitlines()) == sorted([" some", " words", " and", " more"] * 2)
+
+
 def test_perfect_hash_places_every_key_once():
     import numpy as np
 
