@@ -43,10 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten successive words with a benchmark item."""
     place = F.xxhash64("doc_id", "text")
-    index = decontamination.build_index(docs.select(place.alias("doc_id"), "text"))
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     phrases = items.where(F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= 10)  # a shorter item would match as a whole
-    found = decontamination.find_contamination(index, phrases, within=0)
+    found = decontamination.find_in_documents(docs.select(place.alias("doc_id"), "text"), phrases, within=0)
     copies = found.where("contaminated").select(F.col("doc_id").alias("copy")).distinct()
     rows = docs.select(place.alias("place"), F.struct(*docs.columns).alias("row"))
     return rows.join(copies, F.col("place") == F.col("copy"), "left_anti").select("row.*")

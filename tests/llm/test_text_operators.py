@@ -132,6 +132,16 @@ def test_short_items_drop_no_documents(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()} == {1, 3}
 
 
+def test_documents_are_indexed_and_searched_in_one_step(spark, docs, texts, tmp_path):
+    items = spark.createDataFrame([("a", " ".join(texts[3][1].split()[5:20])), ("b", texts[43][1][30:300])], "item_id string, text string")
+    stored = decontamination.find_contamination(decontamination.build_index(docs), items, block_words=10).collect()
+    assert Counter(map(str, decontamination.find_in_documents(docs, items, block_words=10, segment_bytes=5_000).collect())) == Counter(map(str, stored))
+    assert any(r.contaminated for r in stored)
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    plan = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # each takes a Python worker of its own
+
+
 def test_near_phrases(spark):
     docs = spark.createDataFrame([(1, "red x green y blue"), (2, "blue green red"), (3, "red green" + " x" * 30 + " blue")], "doc_id long, text string")
     items = spark.createDataFrame([("i", "red green blue")], "item_id string, text string")
