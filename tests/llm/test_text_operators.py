@@ -244,6 +244,36 @@ def test_repeated_passages(spark, docs, texts, crowd, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows) == expected
 
 
+@pytest.mark.parametrize("crowd", [0, 10_000])
+@pytest.mark.parametrize("length, words", [(400, 51), (60, 6)])
+def test_repeated_words_are_counted(spark, docs, texts, crowd, length, words, monkeypatch):
+    spans = passages.repeated_spans
+    monkeypatch.setattr(passages, "repeated_spans", lambda *a: spans(*a, crowd=crowd))
+    rng = random.Random(6)
+    make = lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(1, 9))) for _ in range(n))
+    shared = [make(n) for n in (words - 1, words, words, words + 3, 9 * words)]
+    more = [f"{make(rng.randint(0, 40))}{a}{s}{b}{make(rng.randint(0, 40))}" for s in shared for a, b in ((" ", "\n"), ("\t", " "), ("x", " "), (" ", "x"))]
+    more += [shared[1], shared[2] + " ", "é" * length + " " + shared[3], "a b " * length, "ab" * length, "ab" * length + " c", "alone " * length, "twice " * (words + 4) + make(9)]
+    more += [f"{make(i)} {'so ' * n}{'the ' * n}{make(9)}" for i, n in enumerate((words // 2, words - 1, words, words + 1, length // 3, length))]
+    new = [(100 + i, text) for i, text in enumerate(more)]
+    data = [(text or "").encode() for _, text in texts + new]
+    strings = []  # (begin, end) of all strings of each text, and the strings by kind
+    for d in data:
+        found = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", d)]
+        phrases = [(a, b) for (a, _), (_, b) in zip(found, found[words - 1:], strict=False)]
+        strings.append([(i, i + length, 0) for i in range(len(d) - length + 1)] + [(a, b, 1) for a, b in phrases])
+    seen = Counter((kind, d[a:b]) for d, own in zip(data, strings, strict=True) for a, b, kind in own)
+    expected = Counter()
+    for (doc_id, _), d, own in zip(texts + new, data, strings, strict=True):
+        gone = np.zeros((2, len(d)), bool)
+        for a, b, kind in own:
+            gone[kind, a:b] |= seen[kind, d[a:b]] > 1
+        expected[doc_id, len(d), int(gone[0].sum()), hashlib.sha256(bytes(np.frombuffer(d, np.uint8)[~gone[0]])).hexdigest(), int(gone.any(axis=0).sum())] += 1
+    rows = passages.remove_repeats(spark, docs.select("doc_id", "text").union(spark.createDataFrame(new, "doc_id long, text string")), length, words=words)
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest(), r.n_repeated) for r in rows.collect()) == expected
+    assert any(k[4] > k[2] for k in expected)
+
+
 def test_short_shared_passages_are_cut(spark):
     rng = random.Random(4)
     make = lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(3, 6))) for _ in range(n))
